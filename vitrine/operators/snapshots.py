@@ -26,9 +26,16 @@ def failed_fetch() -> Column:
     return (F.col("http_status") != 200) | F.col("html").isNull()
 
 
-def snapshot_keys(pages: DataFrame) -> DataFrame:
-    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies."""
-    best = (pages.where(usable(pages) & F.col("url").isNotNull())
+def snapshot_keys(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies.
+
+    ``urls`` restricts the result to the URLs of that frame.
+    """
+    rows = pages.where(usable(pages) & F.col("url").isNotNull()).select(
+        "url", "page_id", "run_id", "fetched_at")
+    if urls is not None:
+        rows = rows.join(urls.select("url").distinct(), "url", "left_semi")
+    best = (rows
             .groupBy("url")
             .agg(F.min(F.struct("fetched_at", "page_id", "run_id")).alias("s")))
     return best.select("url", "s.page_id", "s.run_id", "s.fetched_at")

@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+
+Each statement reads the input tables registered as views under their own
+names. Tests compare the Spark job with the statement.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

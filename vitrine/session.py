@@ -27,7 +27,7 @@ def build_session(master: str | None = None, app: str = "vitrine", **conf) -> Sp
     UTC session time, adaptive execution (partition coalescing, skew-join
     splitting), runtime bloom filters in front of large joins, dynamic
     partition overwrite for run-scoped rewrites and the RocksDB state store
-    for unbounded streaming state.
+    for unbounded streaming state. ``conf`` adds or overrides settings.
     """
     builder = SparkSession.builder.appName(app)
     if master:
