@@ -209,7 +209,7 @@ def product_fields(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     tok = tokens.select(F.col("token").alias("_token"), F.col("currency").alias("_currency"))
     j = step.join(tok, "_token", "left")
     has = F.coalesce(F.col("_has"), F.lit(False))
-    b_price = F.when(has, F.col("_number").cast("double")).otherwise(F.lit(0.0))
+    b_price = F.when(has, F.col("_number").try_cast("double")).otherwise(F.lit(0.0))
     b_currency = F.when(has, F.coalesce(F.col("_currency"), F.lit(""))).otherwise(F.lit(""))
     out = j.select(
         "*",

@@ -24,11 +24,11 @@ from .snapshots import snapshot_keys, snapshot_pages, usable
 
 def locales(c: Crawl) -> DataFrame:
     """Locale dimension, bounded by one settings document, hence broadcast."""
-    return F.broadcast(locale_table(c.settings))
+    return F.broadcast(c.stage("locales", lambda: locale_table(c.settings)))
 
 
 def shops(c: Crawl) -> DataFrame:
-    return F.broadcast(shop_table(c.settings))
+    return F.broadcast(c.stage("shops", lambda: shop_table(c.settings)))
 
 
 def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner") -> DataFrame:
@@ -101,6 +101,10 @@ def seed_join(c: Crawl) -> DataFrame:
 
 def category_links(c: Crawl) -> DataFrame:
     """Menu links of every locale home page, in page order, with label and heading."""
+    return c.stage("category_links", lambda: _category_links(c))
+
+
+def _category_links(c: Crawl) -> DataFrame:
     h = home_pages(c)
     a_rule, b_rule = PROFILE_A.menu_link, PROFILE_B.menu_link
     links = (F.when(F.col("profile") == "A", F.filter("nodes", a_rule.test))
@@ -134,6 +138,10 @@ def listing_urls(c: Crawl, links: DataFrame | None = None) -> DataFrame:
 
 def listing_join(c: Crawl) -> DataFrame:
     """Menu links (with context) to their listing snapshots; misses have ``found`` false."""
+    return c.stage("listing_join", lambda: _listing_join(c))
+
+
+def _listing_join(c: Crawl) -> DataFrame:
     from .menus import menu_context_a, menu_context_b
     cat = category_links(c)
     a = menu_context_a(c, cat)
@@ -169,6 +177,10 @@ def product_links(c: Crawl) -> DataFrame:
 
 def first_seen_links(c: Crawl) -> DataFrame:
     """One row per shop product URL with the context of its first sighting in crawl order."""
+    return c.stage("first_seen_links", lambda: _first_seen_links(c))
+
+
+def _first_seen_links(c: Crawl) -> DataFrame:
     dom = locales(c).select("shop", "domain").distinct()
     pl = product_links(c).join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain")))
     first = pl.groupBy("shop", "url").agg(
@@ -180,7 +192,12 @@ def first_seen_links(c: Crawl) -> DataFrame:
 
 def unvisited_links(c: Crawl, seen: DataFrame | None = None) -> DataFrame:
     """First-seen product links minus URLs that runs other than the current one visited."""
-    seen = first_seen_links(c) if seen is None else seen
+    if seen is None:
+        return c.stage("unvisited_links", lambda: _unvisited(c, first_seen_links(c)))
+    return _unvisited(c, seen)
+
+
+def _unvisited(c: Crawl, seen: DataFrame) -> DataFrame:
     current = c.current_run.select("run_id")
     earlier = c.visited.where(F.col("run_id") != current.scalar()).select("url")
     kept = seen.join(earlier, "url", "left_anti")
@@ -189,7 +206,12 @@ def unvisited_links(c: Crawl, seen: DataFrame | None = None) -> DataFrame:
 
 def product_page_join(c: Crawl, links: DataFrame | None = None) -> DataFrame:
     """New product links with their page snapshot; ``found`` false rows are the to-fetch list."""
-    links = unvisited_links(c) if links is None else links
+    if links is None:
+        return c.stage("product_page_join", lambda: _product_page_join(c, unvisited_links(c)))
+    return _product_page_join(c, links)
+
+
+def _product_page_join(c: Crawl, links: DataFrame) -> DataFrame:
     keys = snapshot_keys(c.pages, links.select("url"))
     j = links.join(keys.select("url", "page_id"), "url", "left")
     return j.select("shop", "url", "locale_ord", "sex", "category", "page_id",

@@ -142,3 +142,79 @@ def run_durations(pages: DataFrame, shops: DataFrame) -> DataFrame:
         ((F.unix_micros("t1") - F.unix_micros("t0")) / F.lit(1e6)).alias("seconds"),
         F.col("fetches").cast("bigint").alias("fetches"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+PAGE_SNAPSHOTS_SQL = """
+WITH ok AS (
+  SELECT url, page_id, run_id, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS rk
+  FROM crawled_pages WHERE http_status = 200 AND html IS NOT NULL AND url IS NOT NULL
+), per AS (
+  SELECT url, count(DISTINCT page_id) AS fetches,
+         count(DISTINCT CASE WHEN http_status <> 200 OR html IS NULL THEN page_id END) AS failed
+  FROM crawled_pages WHERE url IS NOT NULL GROUP BY url
+)
+SELECT ok.url, ok.page_id, ok.run_id, ok.fetched_at, per.fetches, per.failed
+FROM ok JOIN per USING (url) WHERE ok.rk = 1
+"""
+
+REFETCH_LIST_SQL = """
+WITH snap AS (
+  SELECT url, html,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS rk
+  FROM crawled_pages WHERE http_status = 200 AND html IS NOT NULL AND url IS NOT NULL
+), last AS (
+  SELECT url, http_status AS last_status,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rk
+  FROM crawled_pages WHERE url IS NOT NULL
+), per AS (
+  SELECT url, count(DISTINCT page_id) AS fetches FROM crawled_pages WHERE url IS NOT NULL GROUP BY url
+)
+SELECT per.url,
+       CASE WHEN snap.url IS NULL THEN 'failed' ELSE 'truncated' END AS reason,
+       last.last_status, per.fetches
+FROM per
+JOIN last ON last.url = per.url AND last.rk = 1
+LEFT JOIN snap ON snap.url = per.url AND snap.rk = 1
+WHERE snap.url IS NULL OR NOT contains(lower(snap.html), '</html>')
+"""
+
+PAGE_FETCH_STATS_SQL = """
+SELECT url,
+       count(DISTINCT page_id) AS fetches,
+       count(DISTINCT run_id) AS runs,
+       count(DISTINCT CASE WHEN run_id IS NULL THEN page_id END) AS outside_runs,
+       count(DISTINCT CASE WHEN http_status <> 200 OR html IS NULL THEN page_id END) AS failures,
+       min(fetched_at) AS first_at,
+       max(fetched_at) AS last_at
+FROM crawled_pages WHERE url IS NOT NULL GROUP BY url
+"""
+
+LATE_FETCHES_SQL = """
+SELECT DISTINCT p.page_id, p.run_id, p.url, p.fetched_at,
+       (epoch_us(p.fetched_at) - epoch_us(r.finished_at)) / 1e6 AS late_seconds
+FROM crawled_pages p JOIN crawl_runs r ON p.run_id = r.run_id
+WHERE r.finished_at IS NOT NULL AND p.fetched_at > r.finished_at
+"""
+
+RUN_DURATIONS_SQL = """
+WITH latest AS (
+  SELECT body FROM shop_settings ORDER BY saved_at DESC, setting_id DESC LIMIT 1
+), shops AS (
+  SELECT k AS shop,
+         lower(json_extract_string(latest.body, '$.scraperConfig.shops."' || k || '".domain')) AS host
+  FROM latest, unnest(json_keys(latest.body, '$.scraperConfig.shops')) AS t(k)
+), rows AS (
+  SELECT p.run_id, p.page_id, p.fetched_at,
+         lower(regexp_replace(regexp_replace(
+           regexp_extract(p.url, '^[Hh][Tt][Tt][Pp][Ss]?://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) AS host
+  FROM crawled_pages p WHERE p.run_id IS NOT NULL
+)
+SELECT r.run_id, s.shop,
+       (epoch_us(max(r.fetched_at)) - epoch_us(min(r.fetched_at))) / 1e6 AS seconds,
+       count(DISTINCT r.page_id) AS fetches
+FROM rows r JOIN shops s ON r.host = s.host
+GROUP BY GROUPING SETS ((r.run_id, s.shop), (r.run_id))
+"""

@@ -136,3 +136,73 @@ def export_reconcile(exports: DataFrame, stored: DataFrame) -> DataFrame:
     ).where(F.col("status").isNotNull())
     extra = exp.join(ids, "id", "left_anti").select("id", F.lit("extra").alias("status"), "export_lines")
     return stored_side.unionByName(extra)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+NEW_PRODUCTS_PER_RUN_SQL = """
+SELECT run_id, shop, count(*) AS products,
+       count(DISTINCT "metaInformation".url) AS urls,
+       count(*) FILTER (WHERE data.price.price = 0) AS no_price,
+       count(*) FILTER (WHERE data.sizes IS NULL OR len(data.sizes) = 0) AS no_sizes,
+       count(*) - count(DISTINCT "metaInformation".url) AS repeated
+FROM stored_products GROUP BY run_id, shop
+"""
+
+STORE_DEDUP_SQL = """
+WITH g AS (
+  SELECT shop, "metaInformation".url AS url, id, run_id,
+         row_number() OVER (PARTITION BY shop, "metaInformation".url ORDER BY run_id, id) AS rk,
+         count(*) OVER (PARTITION BY shop, "metaInformation".url) AS copies
+  FROM stored_products
+)
+SELECT k.shop, k.url, k.id AS keep_id, k.copies,
+       (SELECT list(o.id ORDER BY o.id) FROM g o
+        WHERE o.shop = k.shop AND o.url = k.url AND o.rk > 1) AS drop_ids
+FROM g k WHERE k.rk = 1 AND k.copies >= 2
+"""
+
+LEDGER_COMPACTION_SQL = """
+SELECT url,
+       arg_min(run_id, (marked_at, run_id)) AS first_run_id,
+       min(marked_at) AS first_marked_at,
+       count(DISTINCT run_id) AS n_runs
+FROM visited_urls GROUP BY url
+"""
+
+LEDGER_STORE_GAPS_SQL = """
+SELECT DISTINCT v.url, v.run_id,
+       EXISTS (SELECT 1 FROM stored_products s WHERE s."metaInformation".url = v.url) AS stored_elsewhere
+FROM visited_urls v
+WHERE NOT EXISTS (SELECT 1 FROM stored_products s
+                  WHERE s."metaInformation".url = v.url AND s.run_id = v.run_id)
+"""
+
+RUNS_TO_REPLAY_SQL = """
+SELECT r.run_id, r.state, r.started_at,
+       (SELECT count(DISTINCT page_id) FROM crawled_pages p WHERE p.run_id = r.run_id) AS pages,
+       (SELECT count(*) FROM stored_products s WHERE s.run_id = r.run_id) AS stored,
+       (SELECT count(DISTINCT url) FROM visited_urls v WHERE v.run_id = r.run_id) AS visited
+FROM crawl_runs r WHERE r.state <> 'finished'
+"""
+
+STORED_FIELD_QUALITY_SQL = """
+SELECT shop, "metaInformation"."localeLCID" AS "localeLCID", count(*) AS products,
+       count(*) FILTER (WHERE coalesce(data.name, '') = '') AS empty_name,
+       count(*) FILTER (WHERE data.price.price = 0) AS no_price,
+       count(*) FILTER (WHERE coalesce(data.price.currency, '') = '') AS no_currency,
+       count(*) FILTER (WHERE data.sizes IS NULL) AS no_sizes,
+       count(*) FILTER (WHERE data.composition IS NULL) AS no_composition,
+       count(*) FILTER (WHERE data.images."stockImageUrls" IS NULL
+                        OR len(data.images."stockImageUrls") = 0) AS no_images
+FROM stored_products GROUP BY ALL
+"""
+
+CATEGORY_PRICE_STATS_SQL = """
+SELECT shop, data.category AS category, data.price.currency AS currency,
+       count(*) AS products, min(data.price.price) AS min_price,
+       max(data.price.price) AS max_price, avg(data.price.price) AS avg_price
+FROM stored_products
+WHERE data.price.price > 0 AND coalesce(data.price.currency, '') <> ''
+GROUP BY ALL
+"""

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLES
+from ..session import work_dir
 
 
 class Crawl:
@@ -19,10 +18,29 @@ class Crawl:
     start (greatest id on ties).
     """
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], run_id: int | None = None):
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], run_id: int | None = None,
+                 materialize: bool = True):
         self.spark = spark
         self._frames = frames
         self._run_id = run_id
+        self._materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
+
+    def stage(self, name: str, build) -> DataFrame:
+        """A derived table computed once per job.
+
+        Link tables are small next to the page table but feed several
+        branches of a plan; checkpointing them to the session's checkpoint
+        folder computes each once and cuts the lineage, so a lost executor
+        never forces the crawl to be re-parsed from the pages.
+        """
+        if name not in self._memo:
+            df = build()
+            if self._materialize:
+                work_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._memo[name] = df
+        return self._memo[name]
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, run_id: int | None = None) -> "Crawl":
@@ -64,9 +82,12 @@ class Crawl:
     def visited(self) -> DataFrame:
         return self.table("visited_urls")
 
-    @cached_property
+    @property
     def current_run(self) -> DataFrame:
         """One row ``(run_id, started_at)`` for the run being made."""
+        return self.stage("current_run", self._current_run)
+
+    def _current_run(self) -> DataFrame:
         runs = self.runs.where(F.col("run_id").isNotNull())
         if self._run_id is not None:
             return runs.where(F.col("run_id") == F.lit(self._run_id)).select("run_id", "started_at")

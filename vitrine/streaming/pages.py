@@ -75,7 +75,7 @@ def track_new_products(c: Crawl, stream: DataFrame, out: str, checkpoint: str):
     mode holds one row of state per URL; each batch writes the rows it changed.
     """
     use_rocksdb(c.spark)
-    links = unvisited_links(c).select("shop", "url").checkpoint()
+    links = unvisited_links(c).select("shop", "url")
     pages = stream.where(usable(stream)).select("url", "page_id", "fetched_at")
     best = pages.join(links, "url", "inner").groupBy("shop", "url").agg(
         F.min(F.struct("fetched_at", "page_id")).alias("s"))
@@ -104,7 +104,7 @@ def publish_stream(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: str)
     """
     spark = c.spark
     paths = store_paths(store_dir)
-    links = unvisited_links(c).checkpoint()
+    links = unvisited_links(c)
     key_topic = topic(c.settings).scalar()
     spark.createDataFrame([], LEDGER + ", batch_id bigint").write.mode("append") \
          .partitionBy("batch_id").parquet(paths["ledger"])
