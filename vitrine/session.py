@@ -42,18 +42,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Where it is
-    unset, a folder under the SQL warehouse is chosen and registered as the
-    checkpoint folder, so later ``checkpoint()`` calls land there too.
+    unset (a static setting, so it cannot be set on a running session), a
+    folder under the SQL warehouse is registered as the context's checkpoint
+    folder, so later ``checkpoint()`` calls land there too.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    chosen = f"{warehouse}/_vitrine_work"
-    spark.conf.set("spark.checkpoint.dir", chosen)
-    sc.setCheckpointDir(chosen)
-    return chosen
+    sc.setCheckpointDir(f"{warehouse}/_vitrine_work")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
