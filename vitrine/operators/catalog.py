@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import COMPOSITION
 from ..sources.tables import Crawl
-from .fields import containers, parsed_pages, product_fields
+from .fields import containers, currency_tokens, parsed_pages, product_fields
 from .links import (first_seen_links, locales, product_page_join, unvisited_links,
                     with_shop)
 from .snapshots import snapshot_pages
@@ -70,7 +70,7 @@ def product_ids(c: Crawl) -> DataFrame:
 
 def products_from(c: Crawl, rows: DataFrame) -> DataFrame:
     """Flat product rows (fields, provenance, key, run) for container rows with link context."""
-    f = product_fields(provenance_of(rows, c), c.tokens)
+    f = product_fields(provenance_of(rows, c), currency_tokens(c))
     run = c.current_run.select("run_id").scalar()
     return (f.withColumn("id", product_id(F.col("shop"), F.col("url"), F.col("root_ord")))
              .withColumn("run_id", run))

@@ -180,6 +180,11 @@ def parsed_pages(snaps: DataFrame) -> DataFrame:
     return with_profile_elements(pre)
 
 
+def currency_tokens(c: Crawl) -> DataFrame:
+    """The currency-token list, broadcast once its size is checked."""
+    return c.dimension("currency_tokens", lambda: c.tokens)
+
+
 def product_fields(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     """All product fields for container rows of both layouts.
 
@@ -229,7 +234,7 @@ def shop_containers(c: Crawl) -> DataFrame:
 
 def all_products(c: Crawl) -> DataFrame:
     """Fields of every product container on shop hosts, keyed by ``(url, root_ord)``."""
-    return product_fields(shop_containers(c), c.tokens)
+    return product_fields(shop_containers(c), currency_tokens(c))
 
 
 # -- per-contract views ------------------------------------------------------------

@@ -23,12 +23,18 @@ from .snapshots import snapshot_keys, snapshot_pages, usable
 
 
 def locales(c: Crawl) -> DataFrame:
-    """Locale dimension, bounded by one settings document, hence broadcast."""
-    return F.broadcast(c.stage("locales", lambda: locale_table(c.settings)))
+    """Locale dimension from one settings document, broadcast once its size is checked."""
+    return c.dimension("locales", lambda: locale_table(c.settings))
 
 
 def shops(c: Crawl) -> DataFrame:
-    return F.broadcast(c.stage("shops", lambda: shop_table(c.settings)))
+    """Shop dimension from one settings document, broadcast once its size is checked."""
+    return c.dimension("shops", lambda: shop_table(c.settings))
+
+
+def shop_domains(c: Crawl) -> DataFrame:
+    """``(shop, domain)`` of every configured locale's shop."""
+    return c.small(locales(c).select("shop", "domain").distinct(), "locales")
 
 
 def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner") -> DataFrame:
@@ -147,7 +153,7 @@ def _listing_join(c: Crawl) -> DataFrame:
     a = menu_context_a(c, cat)
     b = menu_context_b(c, cat).withColumn("url", F.concat(F.col("url"), F.lit(LISTING_QUERY_B)))
     links = a.unionByName(b)
-    dom = locales(c).select("shop", "domain").distinct()
+    dom = shop_domains(c)
     links = links.join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain"))).drop("domain")
     keys = snapshot_keys(c.pages, links.select("url"))
     j = links.join(keys.select("url", "page_id"), "url", "left")
@@ -158,7 +164,7 @@ def _listing_join(c: Crawl) -> DataFrame:
 def product_links(c: Crawl) -> DataFrame:
     """Product anchors of every reached listing, with the context of the link that reached it."""
     lj = listing_join(c).where("found").join(
-        locales(c).select("shop", "profile").distinct(), "shop", "inner")
+        c.small(locales(c).select("shop", "profile").distinct(), "locales"), "shop", "inner")
     snaps = snapshot_pages(c.pages, lj.select("url"))
     parsed = with_elements(snaps.select("page_id", "html"), keep={"a"})
     rows = lj.join(parsed, "page_id", "inner")
@@ -181,7 +187,7 @@ def first_seen_links(c: Crawl) -> DataFrame:
 
 
 def _first_seen_links(c: Crawl) -> DataFrame:
-    dom = locales(c).select("shop", "domain").distinct()
+    dom = shop_domains(c)
     pl = product_links(c).join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain")))
     first = pl.groupBy("shop", "url").agg(
         F.min(F.struct("locale_ord", "link_ord", "item_ord", "sex", "category")).alias("f"),

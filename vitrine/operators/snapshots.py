@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import host
+from ..plans.broadcast import bounded
 
 
 def usable(pages: DataFrame) -> Column:
@@ -112,7 +113,7 @@ def page_fetch_stats(pages: DataFrame) -> DataFrame:
 
 def late_fetches(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Fetches that arrived after their run had finished."""
-    done = runs.where(F.col("finished_at").isNotNull()).select("run_id", "finished_at")
+    done = bounded(runs.where(F.col("finished_at").isNotNull()).select("run_id", "finished_at"))
     late = (pages.select("page_id", "run_id", "url", "fetched_at")
             .where(F.col("run_id").isNotNull())
             .join(done, "run_id", "inner")
@@ -127,12 +128,12 @@ def late_fetches(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def run_durations(pages: DataFrame, shops: DataFrame) -> DataFrame:
     """Elapsed seconds per run and shop, and per run over all its shops.
 
-    ``shops`` holds ``(shop, domain)`` from one settings document, so it is
-    broadcast; a fetch belongs to the shop whose domain is its URL's host.
+    ``shops`` holds ``(shop, domain)`` from one settings document and is
+    broadcast once its size is checked; a fetch belongs to the shop whose domain is its URL's host.
     """
     rows = pages.where(F.col("run_id").isNotNull()).select(
         "run_id", "page_id", "fetched_at", host(F.col("url")).alias("host"))
-    dom = F.broadcast(shops.select("shop", F.lower("domain").alias("host")))
+    dom = bounded(shops.select("shop", F.lower("domain").alias("host")))
     kept = rows.join(dom, "host", "inner")
     agg = kept.rollup("run_id", "shop").agg(
         F.min("fetched_at").alias("t0"), F.max("fetched_at").alias("t1"),

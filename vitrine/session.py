@@ -11,6 +11,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
@@ -26,9 +27,10 @@ def build_session(master: str | None = None, app: str = "vitrine", **conf) -> Sp
     """A session with the settings the catalogue jobs rely on.
 
     UTC session time, adaptive execution (partition coalescing, skew-join
-    splitting), runtime bloom filters in front of large joins, dynamic
-    partition overwrite for run-scoped rewrites and the RocksDB state store
-    for unbounded streaming state. ``conf`` adds or overrides settings.
+    splitting; small shuffles are not merged below 256 KB, since a parse
+    stage spends far more CPU per byte than a scan and needs the tasks),
+    runtime bloom filters in front of large joins, dynamic partition overwrite
+    for run-scoped rewrites and the RocksDB state store for unbounded streaming state. ``conf`` adds or overrides settings.
     """
     builder = SparkSession.builder.appName(app)
     if master:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.broadcast import DIMENSION_ROWS, fits
 from ..schemas import TABLES
-from ..session import work_dir
+from ..session import fresh_dir
 
 
 class Crawl:
@@ -25,23 +26,48 @@ class Crawl:
         self._run_id = run_id
         self._materialize = materialize
         self._memo: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
-    def stage(self, name: str, build) -> DataFrame:
+    def stage(self, name: str, build, write: bool = True) -> DataFrame:
         """A derived table computed once per job.
 
+        ``write=False`` only memoises the plan: for tables derived from the
+        few settings or run rows, recomputing is cheaper than a write.
+
         Link tables are small next to the page table but feed several
-        branches of a plan; checkpointing them to the session's checkpoint
-        folder computes each once and cuts the lineage, so a lost executor
-        never forces the crawl to be re-parsed from the pages.
+        branches of a plan. Each is written once as Parquet below the
+        session's checkpoint folder and read back: that cuts the lineage, so
+        a lost executor never forces the crawl to be re-parsed from the
+        pages, and the planner sees the real file size when it decides
+        whether a later join may broadcast the table. (An eager RDD
+        checkpoint of an unpersisted plan would compute the stage twice.)
         """
         if name not in self._memo:
             df = build()
-            if self._materialize:
-                work_dir(self.spark)
-                df = df.checkpoint(eager=True)
+            if self._materialize and write:
+                path = fresh_dir(self.spark, f"stage-{name}")
+                df.write.parquet(path)
+                df = self.spark.read.schema(df.schema).parquet(path)
             self._memo[name] = df
         return self._memo[name]
 
+    def dimension(self, name: str, build, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+        """A small derived table, marked for broadcast once its size is checked.
+
+        The plan is memoised and its row count is checked once per job; a
+        table over ``max_rows`` is returned without the broadcast mark.
+        """
+        key = f"dimension:{name}"
+        if key not in self._memo:
+            df = build()
+            self._small[name] = fits(df, max_rows)
+            self._memo[key] = F.broadcast(df) if self._small[name] else df
+        return self._memo[key]
+
+    def small(self, df: DataFrame, dimension: str) -> DataFrame:
+        """``df``, derived from ``dimension``, marked for broadcast when that dimension was."""
+        return F.broadcast(df) if self._small.get(dimension) else df
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str, run_id: int | None = None) -> "Crawl":
         folder = folder.rstrip("/")
@@ -85,7 +111,7 @@ class Crawl:
     @property
     def current_run(self) -> DataFrame:
         """One row ``(run_id, started_at)`` for the run being made."""
-        return self.stage("current_run", self._current_run)
+        return self.stage("current_run", self._current_run, write=False)
 
     def _current_run(self) -> DataFrame:
         runs = self.runs.where(F.col("run_id").isNotNull())
