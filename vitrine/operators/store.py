@@ -119,23 +119,33 @@ def category_price_stats(stored: DataFrame) -> DataFrame:
 
 
 def export_ids(exports: DataFrame) -> DataFrame:
-    """``(id, export_lines)`` over export lines that decode."""
-    scan = product_scan(exports).where(F.col("ok") & F.col("id").isNotNull())
-    return scan.groupBy("id").agg(F.count("*").cast("bigint").alias("export_lines"))
+    """``(id, export_lines)`` over export lines that decode.
+
+    Decodable lines are counted inside the aggregation and the filter is on
+    its result: a filter on the decoded columns would be pushed below the
+    decode with the JSON parse inlined into every condition.
+    """
+    scan = product_scan(exports)
+    g = scan.groupBy("id").agg(F.sum(F.col("ok").cast("int")).alias("export_lines"))
+    keep = F.when(F.col("id").isNull(), F.lit(0)).otherwise(F.col("export_lines")) > 0
+    return g.where(keep).select("id", F.col("export_lines").cast("bigint").alias("export_lines"))
 
 
 def export_reconcile(exports: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ids missing from the export, exported but not stored, or exported more than once."""
+    """Ids missing from the export, exported but not stored, or exported more than once.
+
+    One full outer join on ``id`` between the stored ids and the per-id
+    counts of decodable export lines, so the export is decoded once.
+    """
     exp = export_ids(exports)
-    ids = stored.select("id").distinct()
-    stored_side = ids.join(exp, "id", "left").select(
-        "id",
-        F.when(F.col("export_lines").isNull(), F.lit("missing"))
-         .when(F.col("export_lines") >= 2, F.lit("repeated")).alias("status"),
-        F.coalesce("export_lines", F.lit(0)).cast("bigint").alias("export_lines"),
-    ).where(F.col("status").isNotNull())
-    extra = exp.join(ids, "id", "left_anti").select("id", F.lit("extra").alias("status"), "export_lines")
-    return stored_side.unionByName(extra)
+    ids = stored.select("id").distinct().withColumn("stored", F.lit(True))
+    j = ids.join(exp, "id", "full")
+    lines = F.coalesce(F.col("export_lines"), F.lit(0))
+    status = (F.when(F.col("stored").isNull(), F.lit("extra"))
+              .when(lines == 0, F.lit("missing"))
+              .when(lines >= 2, F.lit("repeated")))
+    return j.select("id", status.alias("status"), lines.cast("bigint").alias("export_lines")) \
+            .where(F.col("status").isNotNull())
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

@@ -11,9 +11,14 @@ from ..sources.exports import product_scan
 
 
 def export_products(exports: DataFrame) -> DataFrame:
-    """Decodable export lines as store rows, one per id (smallest line number wins)."""
-    scan = product_scan(exports).where(F.col("ok") & F.col("id").isNotNull())
-    first = scan.groupBy("id").agg(F.min("line_no").alias("line_no"))
+    """Decodable export lines as store rows, one per id (smallest line number wins).
+
+    The first decodable line is chosen inside the aggregation and filtered
+    on its result, so the JSON parse is not inlined into a pushed-down filter.
+    """
+    scan = product_scan(exports)
+    g = scan.groupBy("id").agg(F.min(F.when(F.col("ok"), F.col("line_no"))).alias("line_no"))
+    first = g.where(F.when(F.col("id").isNotNull(), F.col("line_no")).isNotNull())
     lines = exports.join(first, "line_no", "inner")
     v = J.strict_json(F.col("doc"))
     doc = lines.select("id", v.alias("v"))
