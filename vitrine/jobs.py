@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import catalog, elements, fields, links, menus, snapshots, store
+from .operators import catalog, elements, fields, links, listings, menus, snapshots, store
 from .plans import crawl
 from .session import fresh_dir
 from .sinks import merge
@@ -119,6 +119,10 @@ def product_page_join(spark, folder):
     return links.product_page_join(_c(spark, folder))
 
 
+def listing_presence(spark, folder):
+    return listings.listing_presence(_c(spark, folder))
+
+
 # -- products ---------------------------------------------------------------------
 
 def product_roots(spark, folder):

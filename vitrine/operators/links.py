@@ -57,6 +57,11 @@ def _href(n: Column) -> Column:
     return N.attr(n, "href")
 
 
+def product_anchor(rule):
+    """Node test for a layout B product link: the rule, and an href that is not fragment-only."""
+    return lambda n: rule.test(n) & ~_href(n).startswith("#")
+
+
 def _linkable(href: Column) -> Column:
     return (href != "") & ~href.startswith("#")
 
@@ -170,8 +175,7 @@ def product_links(c: Crawl) -> DataFrame:
     rows = lj.join(parsed, "page_id", "inner")
     a_rule, b_rule = PROFILE_A.product_link, PROFILE_B.product_link
     anchors = (F.when(F.col("profile") == "A", F.filter("nodes", a_rule.test))
-               .when(F.col("profile") == "B",
-                     F.filter("nodes", lambda n: b_rule.test(n) & ~_href(n).startswith("#"))))
+               .when(F.col("profile") == "B", F.filter("nodes", product_anchor(b_rule))))
     ex = rows.select("shop", "locale_ord", "link_ord", "profile", F.col("url").alias("listing_url"),
                      "sex", "category", F.posexplode(anchors).alias("item_ord", "n"))
     href = _href(F.col("n"))
