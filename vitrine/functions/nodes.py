@@ -10,6 +10,7 @@ field extraction stays in Spark's higher-order array functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,27 @@ class Rule:
     attrs: tuple[str, ...] = ()
     equals: tuple[tuple[str, str], ...] = ()
 
+    def may_match(self, html: Column) -> Column:
+        """False only for pages that cannot hold an element with this rule's classes.
+
+        A class name reaches the parsed attribute either literally or spelled
+        with character references; pages with a numeric reference or a named
+        one that decodes to a character of the names (taken from the standard
+        library's HTML5 entity table) are kept. Lets a job skip parsing pages
+        that cannot match, with the same result.
+        """
+        if not self.classes:
+            return F.lit(True)
+        literal = F.lit(True)
+        for name in self.classes:
+            literal = literal & html.contains(F.lit(name))
+        chars = set("".join(self.classes))
+        refs = ["&#"] + sorted("&" + ref for ref, value in html5.items() if value in chars)
+        spelled = F.lit(False)
+        for ref in refs:
+            spelled = spelled | html.contains(F.lit(ref))
+        return literal | spelled
+
     def test(self, n: Column) -> Column:
         cond = n["tag"] == F.lit(self.tag)
         for name in self.classes:

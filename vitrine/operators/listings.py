@@ -6,7 +6,9 @@ products arriving and leaving. Any usable fetch of a shop page that carries
 product links of its shop's layout counts as a listing fetch.
 
 Every fetch is parsed where it is read, with no shuffle of bodies, so a
-listing holding a large share of all fetches only adds map tasks. The
+listing holding a large share of all fetches only adds map tasks; pages that
+cannot hold a product link (most of them: product pages) are passed over by
+a substring test before the parse. The
 aggregations are keyed by listing and product URL and count fetches with a
 distinct aggregation, which Spark spreads by fetch id before combining;
 exact copies of a fetch count once.
@@ -35,8 +37,11 @@ def listed_products(c: Crawl) -> DataFrame:
     pages = c.pages
     fetches = pages.where(usable(pages) & F.col("url").isNotNull()).select(
         "page_id", "url", "fetched_at", "html")
-    parsed = with_elements(with_shop(fetches, c), keep={"a"})
     is_a = F.col("profile") == "A"
+    html = F.col("html")
+    may = F.when(is_a, PROFILE_A.product_link.may_match(html)).otherwise(
+        PROFILE_B.product_link.may_match(html))
+    parsed = with_elements(with_shop(fetches, c).where(may), keep={"a"})
     anchors = (F.when(is_a, F.filter("nodes", PROFILE_A.product_link.test))
                .when(F.col("profile") == "B", F.filter("nodes", product_anchor(PROFILE_B.product_link))))
     ex = parsed.select("shop", "domain", "profile", "page_id", "fetched_at",
