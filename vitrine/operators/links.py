@@ -37,9 +37,15 @@ def shop_domains(c: Crawl) -> DataFrame:
     return c.small(locales(c).select("shop", "domain").distinct(), "locales")
 
 
+def page_shops(c: Crawl) -> DataFrame:
+    """``(shop, profile, domain)`` of the shops with configured locales: the shops whose pages are read."""
+    return c.dimension("page_shops", lambda: locale_table(c.settings).where(F.col("domain").isNotNull())
+                       .select("shop", "profile", "domain").distinct())
+
+
 def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner") -> DataFrame:
-    """Attach ``shop, profile, domain`` of the shop whose domain is the URL's host."""
-    s = shops(c).select("shop", "profile", "domain", F.lower("domain").alias("_host"))
+    """Attach ``shop, profile, domain`` of the configured shop whose domain is the URL's host."""
+    s = page_shops(c).select("shop", "profile", "domain", F.lower("domain").alias("_host"))
     return (df.withColumn("_host", host(F.col(url_col)))
             .join(s, "_host", how).drop("_host"))
 
