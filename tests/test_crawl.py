@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shop_pages import A_HOME, B_QUERY, T0, crawl
 from vitrine.operators import catalog, links, menus
 from vitrine.plans.crawl import catalog_run, store_state
+from vitrine.schemas import PRODUCT
 
 
 def rows(df, *cols):
@@ -104,3 +105,13 @@ def test_missing_home_page_is_reported(spark):
     got = rows(links.seed_join(c), "shop", "found")
     assert got == [("alpha", False), ("beta", True)]
     assert B_QUERY.startswith("?sort")
+
+
+def test_product_records_have_the_store_schema(spark):
+    recs = catalog.product_records(crawl(spark))
+    want = spark.createDataFrame([], PRODUCT).schema
+    assert [(f.name, f.dataType.simpleString()) for f in recs.schema.fields] == \
+           [(f.name, f.dataType.simpleString()) for f in want.fields]
+    by_shop = {r.shop: r for r in recs.collect()}
+    assert by_shop["beta"].data.composition[0].asDict() == {"part": "Shell", "material": "wool", "percent": "80%"}
+    assert by_shop["alpha"].metaInformation.shopName == "alpha"

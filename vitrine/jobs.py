@@ -178,7 +178,8 @@ def product_ids(spark, folder):
 
 
 def product_record(spark, folder):
-    return crawl.flat_records(_c(spark, folder))
+    """New products of the current run in the nested stored-product schema, with partition columns."""
+    return catalog.product_records(_c(spark, folder))
 
 
 def catalog_a(spark, folder):

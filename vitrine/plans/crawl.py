@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.catalog import as_records, flat, new_products
+from ..operators.catalog import as_records, new_products
 from ..sinks.store import publish, read_ledger, read_outbox, read_products, store_paths
 from ..sources.settings import topic
 from ..sources.tables import Crawl
@@ -70,7 +70,3 @@ def replay_run(c: Crawl, store_dir: str) -> DataFrame:
     """Re-run the current run into a store that may hold a partial earlier attempt."""
     run_crawl(c, store_dir)
     return store_state(c, store_dir)
-
-
-def flat_records(c: Crawl) -> DataFrame:
-    return flat(new_products(c))
