@@ -39,8 +39,8 @@ def shop_domains(c: Crawl) -> DataFrame:
 
 def page_shops(c: Crawl) -> DataFrame:
     """``(shop, profile, domain)`` of the shops with configured locales: the shops whose pages are read."""
-    return c.dimension("page_shops", lambda: locale_table(c.settings).where(F.col("domain").isNotNull())
-                       .select("shop", "profile", "domain").distinct())
+    loc = locales(c).where(F.col("domain").isNotNull()).select("shop", "profile", "domain").distinct()
+    return c.small(loc, "locales")
 
 
 def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner") -> DataFrame:
