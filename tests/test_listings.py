@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shop_pages import A_PRODUCT, B_QUERY, T0, a_listing, b_listing, crawl
 from vitrine.operators.listings import listing_presence
+from vitrine.profiles import PROFILE_A, PROFILE_B
 
 A_SALE = "https://www.alpha.example/ru/sale.html"
 B_SALE = "https://www.beta.example/ru_ru/sale/view-all.html" + B_QUERY
@@ -46,3 +47,25 @@ def test_presence_per_listing_and_product(spark):
     b7 = "https://www.beta.example/ru_ru/productpage.7.html"
     assert got[(B_SALE, b7)] == (_us(5), _us(5), 1, 1)
     assert len(got) == 4
+
+
+def test_prefilter_keeps_class_names_spelled_with_references(spark):
+    bodies = [
+        ("plain", "<a class='other' href='/x'>x</a>", False, False),
+        ("literal", "<a class='item-link' href='/x'>x</a>", False, True),
+        ("numeric", "<a class='item&#45;link' href='/x'>x</a>", True, True),
+        ("named", "<a class='&lowbar;item item' href='/x'>x</a>", True, False),
+    ]
+    df = spark.createDataFrame([(k, b) for k, b, _, _ in bodies], "k string, html string")
+    got = {r.k: (r.a, r.b) for r in df.select(
+        "k", PROFILE_A.product_link.may_match(F.col("html")).alias("a"),
+        PROFILE_B.product_link.may_match(F.col("html")).alias("b")).collect()}
+    for k, _, a, b in bodies:
+        assert got[k] == (a, b), k
+
+
+def test_listing_with_referenced_class_name_is_read(spark):
+    body = b_listing(7).replace('class="item-link"', 'class="item&#45;link"')
+    rows = [(1, None, B_SALE, _t(0), 200, body)]
+    got = listing_presence(crawl(spark, page_rows=rows)).select("url").collect()
+    assert [r.url for r in got] == ["https://www.beta.example/ru_ru/productpage.7.html"]
