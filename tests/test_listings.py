@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from shop_pages import A_PRODUCT, B_QUERY, T0, a_listing, b_listing, crawl
 from vitrine.operators.listings import listing_presence
 from vitrine.profiles import PROFILE_A, PROFILE_B
+from vitrine.schemas import TABLES
+from vitrine.sources.tables import Crawl
 
 A_SALE = "https://www.alpha.example/ru/sale.html"
 B_SALE = "https://www.beta.example/ru_ru/sale/view-all.html" + B_QUERY
@@ -69,3 +71,13 @@ def test_listing_with_referenced_class_name_is_read(spark):
     rows = [(1, None, B_SALE, _t(0), 200, body)]
     got = listing_presence(crawl(spark, page_rows=rows)).select("url").collect()
     assert [r.url for r in got] == ["https://www.beta.example/ru_ru/productpage.7.html"]
+
+
+def test_presence_does_not_depend_on_partitioning(spark):
+    c = crawl(spark, page_rows=fetches())
+    frames = {name: c.table(name) for name in TABLES}
+    results = []
+    for n in (1, 7):
+        spread = Crawl(spark, {**frames, "crawled_pages": frames["crawled_pages"].repartition(n)})
+        results.append(sorted(tuple(r) for r in listing_presence(spread).collect()))
+    assert results[0] == results[1] and results[0]
