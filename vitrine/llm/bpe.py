@@ -163,3 +163,9 @@ def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encoded_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id, n_tokens, ids, text``: the token ids of every document and the text that they decode to."""
+    return decode(encode(docs, ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
