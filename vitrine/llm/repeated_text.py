@@ -1,9 +1,9 @@
 """Exact removal of long strings that occur more than once in a corpus.
 
 Comparing every ``length``-byte string of the corpus would take several times
-its size, so strings are first compared in runs. The 16-byte piece with the
-smallest hash inside a string is its anchor; neighbouring strings mostly share
-it and form a run. Equal strings have equal anchors at equal distances, hence:
+its size, so strings are first compared in runs. The 64-byte piece with
+the smallest hash inside a string is its anchor; neighbouring strings mostly
+share it and form a run. Equal strings have equal anchors at equal distances, hence:
 
 * a run whose whole content occurs again is repeated string by string;
 * a run whose anchor occurs nowhere else has no repeated string;
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .hash_arrays import SCHEMA, Shard, blocks, gathered, worker_arrays, write_shard
 
-ANCHOR_BYTES = 16
+# Long enough that pieces hardly ever recur by chance.
+ANCHOR_BYTES = 64
 PIECE_BYTES = 1 << 20
 KEYS_AT_ONCE = 1 << 20
 BASE = 0x5851F42D4C957F2D
