@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 def strict_json(text: Column) -> Column:
     """A variant holding ``text`` under key ``v``, NULL unless ``text`` is one JSON value.
 
-    ``try_parse_json`` accepts trailing text after a value; wrapping the text
-    as the value of an object makes anything after it a syntax error. Single
-    quotes, NaN and trailing commas are already rejected.
+    ``try_parse_json`` ignores text after a value. So the text has to parse
+    both as an object's value and as a list's element: whatever closes or
+    continues one of them breaks the other. Single quotes, NaN and trailing
+    commas are already rejected.
     """
-    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]"))).isNotNull()
+    return F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}"))))
 
 
 def at(v: Column, path: str) -> Column:

@@ -75,25 +75,25 @@ def resolve(base: Column, href: Column) -> Column:
     base_nf = strip_fragment(base)
     b_scheme = F.regexp_extract(base_nf, _SCHEME, 1)
     b_auth = F.regexp_extract(base_nf, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/?#]*)", 1)
-    b_rest = F.substring(base_nf, F.length(b_scheme) + F.length(b_auth) + 2, 1 << 30)
+    b_rest = F.substr(base_nf, F.length(b_scheme) + F.length(b_auth) + 2)
     b_path = F.regexp_extract(b_rest, r"^([^?]*)", 1)
     b_query = F.regexp_extract(b_rest, r"(\?.*)$", 1)
 
     ref, r_path, r_query = _split(href)
     has_scheme = ref.rlike(_SCHEME)
     r_scheme = F.regexp_extract(ref, _SCHEME, 1)
-    r_rest = F.substring(ref, F.length(r_scheme) + 2, 1 << 30)
+    r_rest = F.substr(ref, F.length(r_scheme) + 2)
 
     # absolute reference: scheme + authority + cleaned path + query
     a_auth = F.regexp_extract(r_rest, r"^(//[^/?#]*)", 1)
-    a_tail = F.substring(r_rest, F.length(a_auth) + 1, 1 << 30)
+    a_tail = F.substr(r_rest, F.length(a_auth) + 1)
     a_path = F.regexp_extract(a_tail, r"^([^?]*)", 1)
     a_query = F.regexp_extract(a_tail, r"(\?.*)$", 1)
     absolute = F.concat(r_scheme, F.lit(":"), a_auth, remove_dot_segments(a_path), a_query)
 
     # scheme-relative: '//host/path'
     s_auth = F.regexp_extract(ref, r"^(//[^/?#]*)", 1)
-    s_tail = F.substring(ref, F.length(s_auth) + 1, 1 << 30)
+    s_tail = F.substr(ref, F.length(s_auth) + 1)
     s_path = F.regexp_extract(s_tail, r"^([^?]*)", 1)
     s_query = F.regexp_extract(s_tail, r"(\?.*)$", 1)
     scheme_rel = F.concat(b_scheme, F.lit(":"), s_auth, remove_dot_segments(s_path), s_query)

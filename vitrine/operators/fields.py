@@ -20,7 +20,7 @@ from .elements import with_profile_elements
 from .links import shop_snapshots
 
 A, B = PROFILE_A, PROFILE_B
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # a price run: digits, spaces, no-break spaces, dots and commas, digit at both ends
 _PRICE_RUN = "([0-9](?:[0-9 \u00a0\u202f\u2007.,]*[0-9])?)"
 
@@ -39,7 +39,7 @@ def script_sizes(html: Column) -> Column:
     makes it invalid, as does a missing marker, invalid JSON or an empty array.
     """
     at = F.instr(html, SIZES_MARKER_B)
-    rest = F.substring(html, at + F.lit(len(SIZES_MARKER_B)), F.lit(1 << 30))
+    rest = F.substr(html, at + F.lit(len(SIZES_MARKER_B)))
     end = F.instr(rest, "]")
     frag = F.substring(rest, F.lit(1), end)
     v = J.strict_json(frag)
@@ -114,7 +114,7 @@ def price_run(text: Column) -> dict[str, Column]:
     number = F.concat(digits, F.when(dec != "", F.concat(F.lit("."), dec)).otherwise(F.lit("")))
     pos = F.instr(text, run)
     rest = F.concat(F.substring(text, F.lit(1), pos - 1),
-                    F.substring(text, pos + F.length(run), F.lit(1 << 30)))
+                    F.substr(text, pos + F.length(run)))
     return {"has": has, "number": number, "token": lower_each(strip_white(rest))}
 
 

@@ -26,8 +26,8 @@ def latest_settings(settings: DataFrame) -> DataFrame:
 
 
 def _parsed(body: Column, strict: bool) -> Column:
-    wrapped = F.concat(F.lit('{"v":'), body, F.lit("\n}"))
-    return F.parse_json(wrapped) if strict else F.try_parse_json(wrapped)
+    parsed = J.strict_json(body)
+    return F.coalesce(parsed, F.raise_error(F.lit("the latest crawler settings are not valid JSON")).cast("variant")) if strict else parsed
 
 
 def key_ci(m: Column, key: str) -> Column:
@@ -87,7 +87,9 @@ def settings_check(settings: DataFrame) -> DataFrame:
     base = settings.select("setting_id", v.alias("v"))
     locales = F.try_variant_get("v", "$.v.scraperConfig.locales", _LOCALES)
     shops = F.try_variant_get("v", "$.v.scraperConfig.shops", _SHOPS)
-    lists = F.coalesce(F.map_values(locales), F.array().cast("array<array<map<string,string>>>"))
+    none = F.array().cast("array<map<string,string>>")
+    lists = F.transform(F.coalesce(F.map_values(locales), F.array().cast("array<array<map<string,string>>>")),
+                        lambda found: F.coalesce(found, none))
     names = F.coalesce(F.map_keys(locales), F.array().cast("array<string>"))
     objs = F.flatten(lists)
 

@@ -17,10 +17,12 @@ from ..operators.links import shops, unvisited_links
 from ..operators.snapshots import failed_fetch, usable
 from ..functions.urls import host
 from ..schemas import TABLES
-from ..sinks.store import LEDGER, read_products, store_paths
+from ..sinks.store import store_paths
 from ..sources.settings import topic
 from ..sources.tables import Crawl
 
+HANDLED = "url string, batch_id bigint"
+PUBLISHED = "url string, root_ord int, topic string, value string, run_id bigint, batch_id bigint"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,12 +35,15 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 
 def page_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Fetches arriving as Parquet files in ``folder`` (names matching ``pattern``) as a stream."""
-    return (spark.readStream.schema(TABLES["crawled_pages"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Fetches arriving as Parquet files in ``folder`` (names matching ``pattern``) as a stream.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(TABLES["crawled_pages"]).option("pathGlobFilter", pattern)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _batch_write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -98,16 +103,17 @@ def read_new_products(spark: SparkSession, out: str) -> DataFrame:
 def publish_stream(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: str):
     """Per micro-batch: store new products, then publish their keys, then mark their URLs.
 
-    A URL is handled once for ever: a batch skips URLs already in the ledger
-    of earlier batches. All three writes replace the batch's own partition,
-    so a replayed batch adds nothing.
+    A URL is handled once for ever, by its first usable page, even if that
+    page holds no product: a batch skips the URLs that earlier batches have
+    handled. All writes replace the batch's own partition, so a replayed batch
+    adds nothing.
     """
     spark = c.spark
     paths = store_paths(store_dir)
     links = unvisited_links(c)
     key_topic = topic(c.settings).scalar()
-    spark.createDataFrame([], LEDGER + ", batch_id bigint").write.mode("append") \
-         .partitionBy("batch_id").parquet(paths["ledger"])
+    handled = f"{store_dir}/handled"
+    spark.createDataFrame([], HANDLED).write.mode("append").partitionBy("batch_id").parquet(handled)
     pages = stream.where(usable(stream)).select("url", "page_id", "fetched_at", "html")
     joined = pages.join(links.select("url"), "url", "left_semi")
 
@@ -115,18 +121,16 @@ def publish_stream(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: str)
         earliest = df.groupBy("url").agg(
             F.min_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("s"))
         snaps = earliest.select("url", "s.page_id", "s.html")
-        ledger = (spark.read.schema(LEDGER + ", batch_id bigint").parquet(paths["ledger"])
-                  .where(F.col("batch_id") != batch_id))
-        fresh = snaps.join(ledger.select("url"), "url", "left_anti")
+        earlier = spark.read.schema(HANDLED).parquet(handled).where(F.col("batch_id") != batch_id)
+        fresh = snaps.join(earlier.select("url"), "url", "left_anti")
         found = links.join(fresh.select("url", "page_id"), "url", "inner")
         flat_rows = products_from(c, containers_for(c, found, fresh)).persist()
         try:
             _batch_write(as_records(flat_rows), paths["products"], batch_id)
-            stored = read_products(spark, paths["products"] + f"/batch_id={batch_id}").select("id")
-            messages = flat_rows.join(stored, "id", "left_semi").select(
-                "url", "root_ord", key_topic.alias("topic"), F.col("id").alias("value"), "run_id")
+            messages = flat_rows.select("url", "root_ord", key_topic.alias("topic"), F.col("id").alias("value"), "run_id")
             _batch_write(messages, paths["outbox"], batch_id)
             _batch_write(flat_rows.select("url", "run_id").distinct(), paths["ledger"], batch_id)
+            _batch_write(fresh.select("url"), handled, batch_id)
         finally:
             flat_rows.unpersist()
 
@@ -163,5 +167,5 @@ def read_progress(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, store_dir: str) -> DataFrame:
-    out = spark.read.parquet(store_paths(store_dir)["outbox"])
+    out = spark.read.schema(PUBLISHED).parquet(store_paths(store_dir)["outbox"])
     return out.select("url", "root_ord", "topic", "value")
