@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import slices
+
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
@@ -119,7 +121,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> D
         encoder = worker_encoder(tokenizer_json)
         widths = np.zeros(max(width_of, default=0) + 1, np.int64)
         widths[list(width_of)] = list(width_of.values())
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             ids = [encoder.encode(text) for text in texts]
             columns = [batch.column(0), pa.array(ids, pa.binary())]
@@ -146,7 +148,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_of = shipped.value.__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             decoded = [None if packed is None else b"".join(map(token_of, np.frombuffer(packed, "<u4").tolist()))
                        for packed in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
