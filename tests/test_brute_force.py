@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import fields
 from vitrine.operators.fields import fields_a, fields_b, shop_containers
-from vitrine.operators.snapshots import snapshot_pages
+from vitrine.operators.snapshots import snapshot_keys, with_bodies
 from vitrine.sources.tables import Crawl
 
 NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
@@ -107,7 +107,7 @@ def test_script_sizes_and_images(crawl01):
     got_sizes = {(r.url, r.root_ord): r.sizes for r in fields.script_sizes_view(c).collect()}
     got_images = {(r.url, r.root_ord): list(r.stock_image_urls) for r in fields.script_images_view(c).collect()}
     urls = sorted({u for u, _ in got_sizes})
-    bodies = {r.url: r.html for r in snapshot_pages(c.pages).where(F.col("url").isin(urls)).collect()}
+    bodies = {r.url: r.html for r in with_bodies(snapshot_keys(c.pages), c.pages).where(F.col("url").isin(urls)).collect()}
     assert got_sizes and got_sizes.keys() == got_images.keys()
     for key, value in got_sizes.items():
         body = bodies[key[0]]

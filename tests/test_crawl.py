@@ -8,6 +8,7 @@ from shop_pages import A_HOME, B_QUERY, T0, crawl
 from vitrine.operators import catalog, links, menus
 from vitrine.plans.crawl import catalog_run, store_state
 from vitrine.schemas import PRODUCT
+from vitrine.sinks.store import read_ledger, read_outbox, read_products
 
 
 def rows(df, *cols):
@@ -84,19 +85,17 @@ def test_runs_are_incremental_and_replay_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "store")
     first = catalog_run(crawl(spark, run_id=1), store)
     assert first.count() == 3
-    ledger = spark.read.parquet(store + "/ledger").collect()
-    marked = [(r.url, r.run_id, T0) for r in ledger]
-    second = crawl(spark, visited=marked, run_id=2,
-                   page_rows=None)
-    assert catalog_run(second, store).count() == 0
-    state = rows(store_state(crawl(spark, visited=marked, run_id=1), store), "table", "rows", "keys")
+    ledger = read_ledger(spark, store + "/ledger").collect()
+    assert len(ledger) == 3 and all(r.marked_at for r in ledger)
+    assert catalog_run(crawl(spark, run_id=2), store).count() == 0
+    state = rows(store_state(crawl(spark, run_id=1), store), "table", "rows", "keys")
     assert state == [("ledger", 3, 3), ("outbox", 3, 3), ("products", 3, 3)]
     # replaying run 1 after its ledger rows exist changes nothing
-    catalog_run(crawl(spark, visited=marked, run_id=1), store)
-    again = rows(store_state(crawl(spark, visited=marked, run_id=1), store), "table", "rows", "keys")
+    catalog_run(crawl(spark, run_id=1), store)
+    again = rows(store_state(crawl(spark, run_id=1), store), "table", "rows", "keys")
     assert again == state
-    out = spark.read.parquet(store + "/outbox").where(F.col("run_id") == 1)
-    ids = spark.read.parquet(store + "/products").where(F.col("run_id") == 1).select("id")
+    out = read_outbox(spark, store + "/outbox").where(F.col("run_id") == 1)
+    ids = read_products(spark, store + "/products").where(F.col("run_id") == 1).select("id")
     assert rows(out.select(F.col("value").alias("id")), "id") == rows(ids, "id")
 
 

@@ -29,7 +29,8 @@ class Rule:
         A class name reaches the parsed attribute either literally or spelled
         with character references; pages with a numeric reference or a named
         one that decodes to a character of the names (taken from the standard
-        library's HTML5 entity table) are kept. Lets a job skip parsing pages
+        library's HTML5 entity table) are kept, and so are pages with NUL
+        characters, which the parser deletes. Lets a job skip parsing pages
         that cannot match, with the same result.
         """
         if not self.classes:
@@ -38,7 +39,7 @@ class Rule:
         for name in self.classes:
             literal = literal & html.contains(F.lit(name))
         chars = set("".join(self.classes))
-        refs = ["&#"] + sorted("&" + ref for ref, value in html5.items() if value in chars)
+        refs = ["&#", "\0"] + sorted("&" + ref for ref, value in html5.items() if value in chars)
         spelled = F.lit(False)
         for ref in refs:
             spelled = spelled | html.contains(F.lit(ref))

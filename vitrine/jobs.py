@@ -266,7 +266,7 @@ def visited_ledger(spark, folder):
     """Store, publish, then record the stored URLs per run."""
     c = _c(spark, folder)
     paths = sink.publish(spark, c.stored, fresh_dir(spark, "store"), settings.topic(c.settings).scalar())
-    return sink.read_ledger(spark, paths["ledger"])
+    return sink.read_ledger(spark, paths["ledger"]).select("url", "run_id")
 
 
 def product_upsert(spark, folder):

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ..schemas import COMPOSITION
 from ..sources.tables import Crawl
 from .fields import containers, currency_tokens, parsed_pages, product_fields
-from .links import (first_seen_links, locales, product_page_join, unvisited_links,
+from .links import (first_seen_links, locales, page_shops, product_page_join, unvisited_links,
                     with_shop)
-from .snapshots import snapshot_pages
+from .snapshots import with_bodies
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -45,10 +45,15 @@ def containers_for(c: Crawl, found: DataFrame, snaps: DataFrame) -> DataFrame:
     return found.join(roots.drop("shop", "domain"), ["url", "page_id"], "inner")
 
 
-def new_containers(c: Crawl, links: DataFrame | None = None) -> DataFrame:
-    """Containers of the product pages found for the run's new links, with link context."""
-    ppj = product_page_join(c, links).where("found")
-    return containers_for(c, ppj, snapshot_pages(c.pages, ppj.select("url")))
+def new_containers(c: Crawl, links: DataFrame | None = None, profile: str | None = None) -> DataFrame:
+    """Containers of the product pages found for the run's new links, with link context.
+
+    ``profile`` restricts them to the shops of one layout before pages are parsed.
+    """
+    found = product_page_join(c, links).where("found")
+    if profile is not None:
+        found = found.join(page_shops(c).where(F.col("profile") == profile).select("shop"), "shop", "left_semi")
+    return containers_for(c, found, with_bodies(found.select("url", "page_id").distinct(), c.pages))
 
 
 def provenance_of(rows: DataFrame, c: Crawl) -> DataFrame:
@@ -76,9 +81,9 @@ def products_from(c: Crawl, rows: DataFrame) -> DataFrame:
              .withColumn("run_id", run))
 
 
-def new_products(c: Crawl, links: DataFrame | None = None) -> DataFrame:
-    """Flat field rows of the run's new products (both layouts)."""
-    return products_from(c, new_containers(c, links))
+def new_products(c: Crawl, links: DataFrame | None = None, profile: str | None = None) -> DataFrame:
+    """Flat field rows of the run's new products, of both layouts or of one."""
+    return products_from(c, new_containers(c, links, profile))
 
 
 def as_records(f: DataFrame) -> DataFrame:
@@ -114,10 +119,7 @@ def flat(f: DataFrame) -> DataFrame:
 
 
 def catalog(c: Crawl, profile: str | None = None) -> DataFrame:
-    f = new_products(c)
-    if profile is not None:
-        f = f.where(F.col("profile") == profile)
-    return flat(f)
+    return flat(new_products(c, profile=profile))
 
 
 def catalog_union(c: Crawl) -> DataFrame:
@@ -130,7 +132,7 @@ def crawl_coverage(c: Crawl) -> DataFrame:
     fresh = unvisited_links(c, seen)
     ppj = product_page_join(c, fresh)
     found = ppj.where("found")
-    snaps = with_shop(snapshot_pages(c.pages, found.select("url")), c)
+    snaps = with_shop(with_bodies(found.select("url", "page_id").distinct(), c.pages), c)
     roots = containers(parsed_pages(snaps)).groupBy("url", "page_id").agg(F.count("*").alias("n"))
     listed = seen.groupBy("shop", "locale_ord").agg(F.count("*").alias("listed"))
     kept = fresh.groupBy("shop", "locale_ord").agg(F.count("*").alias("kept"))

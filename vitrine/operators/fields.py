@@ -170,9 +170,11 @@ def containers(parsed: DataFrame) -> DataFrame:
 
 
 def parsed_pages(snaps: DataFrame) -> DataFrame:
-    """Parse shop page snapshots, computing the raw-body fields first."""
+    """Parse the shop page snapshots that may hold a product, computing the raw-body fields first."""
     is_b = F.col("profile") == "B"
-    pre = snaps.select(
+    html = F.col("html")
+    may = F.when(is_b, B.container.may_match(html)).otherwise(A.container.may_match(html))
+    pre = snaps.where(may).select(
         "shop", "profile", "domain", "url", "page_id", "html",
         F.when(is_b, script_images(F.col("html"))).alias("b_images"),
         F.when(is_b, script_sizes(F.col("html"))).alias("b_sizes"),
@@ -227,14 +229,9 @@ def product_fields(rows: DataFrame, tokens: DataFrame) -> DataFrame:
     return out.drop(*drop)
 
 
-def shop_containers(c: Crawl) -> DataFrame:
-    """Containers of every shop-host snapshot, with elements: the product roots."""
-    return containers(parsed_pages(shop_snapshots(c)))
-
-
-def all_products(c: Crawl) -> DataFrame:
-    """Fields of every product container on shop hosts, keyed by ``(url, root_ord)``."""
-    return product_fields(shop_containers(c), currency_tokens(c))
+def shop_containers(c: Crawl, profile: str | None = None) -> DataFrame:
+    """Containers of every shop-host snapshot, or of one layout's, with elements: the product roots."""
+    return containers(parsed_pages(shop_snapshots(c, profile)))
 
 
 # -- per-contract views ------------------------------------------------------------
@@ -245,9 +242,7 @@ def product_roots(c: Crawl) -> DataFrame:
 
 
 def _one_profile(c: Crawl, profile: str, fields) -> DataFrame:
-    rows = shop_containers(c).where(F.col("profile") == profile)
-    f = fields()
-    return rows, f
+    return shop_containers(c, profile), fields()
 
 
 def text_fields_a(c: Crawl) -> DataFrame:
@@ -266,7 +261,7 @@ def offer_prices(c: Crawl) -> DataFrame:
 
 
 def display_prices(c: Crawl) -> DataFrame:
-    p = all_products(c).where(F.col("profile") == "B")
+    p = product_fields(shop_containers(c, "B"), currency_tokens(c))
     return p.select("url", "root_ord", "price", "currency")
 
 
@@ -281,12 +276,12 @@ def element_sizes(c: Crawl) -> DataFrame:
 
 
 def script_images_view(c: Crawl) -> DataFrame:
-    rows = shop_containers(c).where(F.col("profile") == "B")
+    rows = shop_containers(c, "B")
     return rows.select("url", "root_ord", F.col("b_images").alias("stock_image_urls"))
 
 
 def script_sizes_view(c: Crawl) -> DataFrame:
-    rows = shop_containers(c).where(F.col("profile") == "B")
+    rows = shop_containers(c, "B")
     return rows.select("url", "root_ord", F.col("b_sizes").alias("sizes"))
 
 

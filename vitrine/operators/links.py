@@ -1,8 +1,8 @@
 """Link traversal: home pages to menus, menus to listings, listings to products.
 
-The crawl is three equi-joins from links to page snapshots. Each level
-restricts the fetch table to the URLs it needs before bodies are chosen
-and parsed, so only pages that are read are shuffled and parsed. The
+The crawl is three equi-joins from links to page snapshots. The snapshots
+are chosen once, without bodies; each level joins its links to them and
+fetches and parses the bodies of the pages it reached. The
 settings-derived locale and shop tables come from one document and are
 broadcast; every other join is left to the planner and adaptive execution.
 """
@@ -19,7 +19,7 @@ from ..profiles import LISTING_QUERY_B, PROFILE_A, PROFILE_B
 from ..sources.settings import locale_table, shop_table
 from ..sources.tables import Crawl
 from .elements import with_elements
-from .snapshots import snapshot_keys, snapshot_pages, usable
+from .snapshots import snapshot_keys, with_bodies
 
 
 def locales(c: Crawl) -> DataFrame:
@@ -50,13 +50,20 @@ def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner")
             .join(s, "_host", how).drop("_host"))
 
 
+def snapshots(c: Crawl) -> DataFrame:
+    """The snapshot of every URL without its body, chosen once per job for all joins."""
+    return c.stage("snapshots", lambda: snapshot_keys(c.pages))
+
+
 def shop_snapshots(c: Crawl, profile: str | None = None) -> DataFrame:
-    """Snapshots with bodies of every page on a shop host: ``url, page_id, html, shop, profile, domain``."""
-    fetches = with_shop(c.pages.where(usable(c.pages)), c)
+    """Snapshots with bodies of every page on a shop host: ``url, page_id, html, shop, profile, domain``.
+
+    ``profile`` restricts them to the shops of one layout before bodies are fetched.
+    """
+    snaps = with_shop(snapshots(c), c)
     if profile is not None:
-        fetches = fetches.where(F.col("profile") == profile)
-    snaps = snapshot_pages(fetches.drop("shop", "profile", "domain"))
-    return with_shop(snaps, c)
+        snaps = snaps.where(F.col("profile") == profile)
+    return with_bodies(snaps, c.pages)
 
 
 def _href(n: Column) -> Column:
@@ -102,15 +109,15 @@ def resolve_links(c: Crawl) -> DataFrame:
 def home_pages(c: Crawl) -> DataFrame:
     """Parsed home page of each locale, one row per locale (pages without one give none)."""
     loc = locales(c)
-    snaps = snapshot_pages(c.pages, loc.select(F.col("baseURL").alias("url")))
-    parsed = with_elements(snaps.select("url", "page_id", "html"), keep={"a", "button"})
+    homes = snapshots(c).join(loc.select(F.col("baseURL").alias("url")).distinct(), "url")
+    parsed = with_elements(with_bodies(homes, c.pages).select("url", "page_id", "html"), keep={"a", "button"})
     return parsed.join(loc, parsed["url"] == loc["baseURL"], "inner").drop(parsed["url"])
 
 
 def seed_join(c: Crawl) -> DataFrame:
     """Each locale with its home page snapshot; ``found`` is false where none was fetched."""
     loc = locales(c)
-    keys = snapshot_keys(c.pages, loc.select(F.col("baseURL").alias("url")))
+    keys = snapshots(c)
     j = loc.join(keys, loc["baseURL"] == keys["url"], "left")
     return j.select("shop", "locale_ord", "baseURL", "page_id",
                     F.col("page_id").isNotNull().alias("found"))
@@ -166,8 +173,7 @@ def _listing_join(c: Crawl) -> DataFrame:
     links = a.unionByName(b)
     dom = shop_domains(c)
     links = links.join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain"))).drop("domain")
-    keys = snapshot_keys(c.pages, links.select("url"))
-    j = links.join(keys.select("url", "page_id"), "url", "left")
+    j = links.join(snapshots(c).select("url", "page_id"), "url", "left")
     return j.select("shop", "locale_ord", "link_ord", "url", "sex", "category", "page_id",
                     F.col("page_id").isNotNull().alias("found"))
 
@@ -176,8 +182,7 @@ def product_links(c: Crawl) -> DataFrame:
     """Product anchors of every reached listing, with the context of the link that reached it."""
     lj = listing_join(c).where("found").join(
         c.small(locales(c).select("shop", "profile").distinct(), "locales"), "shop", "inner")
-    snaps = snapshot_pages(c.pages, lj.select("url"))
-    parsed = with_elements(snaps.select("page_id", "html"), keep={"a"})
+    parsed = with_elements(with_bodies(lj.select("page_id").distinct(), c.pages), keep={"a"})
     rows = lj.join(parsed, "page_id", "inner")
     a_rule, b_rule = PROFILE_A.product_link, PROFILE_B.product_link
     anchors = (F.when(F.col("profile") == "A", F.filter("nodes", a_rule.test))
@@ -228,7 +233,6 @@ def product_page_join(c: Crawl, links: DataFrame | None = None) -> DataFrame:
 
 
 def _product_page_join(c: Crawl, links: DataFrame) -> DataFrame:
-    keys = snapshot_keys(c.pages, links.select("url"))
-    j = links.join(keys.select("url", "page_id"), "url", "left")
+    j = links.join(snapshots(c).select("url", "page_id"), "url", "left")
     return j.select("shop", "url", "locale_ord", "sex", "category", "page_id",
                     F.col("page_id").isNotNull().alias("found"))

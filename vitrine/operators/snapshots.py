@@ -5,9 +5,9 @@ A URL's snapshot is its fetch with status 200 and a body, earliest
 to pages go through snapshots, so every later step sees one page per URL.
 
 Fetch tables repeat rows exactly, and one monitored URL can hold a large
-share of all rows. Everything here is a hash aggregation keyed by URL with
-map-side partial aggregation, so a hot URL is combined before the shuffle;
-nothing is ranked with a window over a URL's rows.
+share of all rows. Snapshots are chosen from narrow columns, aggregated by
+URL with map-side partial aggregation, so a hot URL is combined before the
+shuffle; page bodies are then fetched by ``page_id`` for the chosen rows.
 """
 
 from __future__ import annotations
@@ -27,37 +27,22 @@ def failed_fetch() -> Column:
     return (F.col("http_status") != 200) | F.col("html").isNull()
 
 
-def snapshot_keys(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies.
-
-    ``urls`` restricts the result to the URLs of that frame.
-    """
-    rows = pages.where(usable(pages) & F.col("url").isNotNull()).select(
-        "url", "page_id", "run_id", "fetched_at")
-    if urls is not None:
-        rows = rows.join(urls.select("url").distinct(), "url", "left_semi")
-    best = (rows
-            .groupBy("url")
-            .agg(F.min(F.struct("fetched_at", "page_id", "run_id")).alias("s")))
+def snapshot_keys(pages: DataFrame) -> DataFrame:
+    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies."""
+    rows = pages.where(usable(pages) & F.col("url").isNotNull())
+    best = rows.groupBy("url").agg(F.min(F.struct("fetched_at", "page_id", "run_id")).alias("s"))
     return best.select("url", "s.page_id", "s.run_id", "s.fetched_at")
 
 
-def snapshot_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Snapshots with their bodies: ``(url, page_id, run_id, fetched_at, html)``.
+def with_bodies(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
+    """``snapshots`` (one row per ``page_id``) with the ``html`` of that fetch.
 
-    ``urls`` (a frame with a ``url`` column) restricts the result before the
-    aggregation, so only bodies that will be read are shuffled. The body is
-    chosen with ``min_by`` inside the aggregation, which needs no join back to
-    the fetch table and keeps at most one body per URL per map task.
+    Bodies are fetched by ``page_id``: it spreads a URL that holds a large
+    share of all fetches, where a join or aggregation by URL would send all
+    its bodies to one task. Exact copies of a fetch collapse after the join.
     """
-    rows = pages.where(usable(pages) & F.col("url").isNotNull()).select(
-        "url", "page_id", "run_id", "fetched_at", "html")
-    if urls is not None:
-        rows = rows.join(urls.select("url").distinct(), "url", "left_semi")
-    best = rows.groupBy("url").agg(
-        F.min_by(F.struct("page_id", "run_id", "fetched_at", "html"),
-                 F.struct("fetched_at", "page_id")).alias("s"))
-    return best.select("url", "s.page_id", "s.run_id", "s.fetched_at", "s.html")
+    bodies = pages.where(usable(pages)).select("page_id", "html")
+    return snapshots.join(bodies, "page_id").dropDuplicates(["page_id"])
 
 
 def _per_fetch(pages: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 ``run_crawl`` reads the settings, joins fetched pages level by level,
 extracts the new products of every shop, stores them, publishes their keys
-and marks their URLs, in that order. All three writes overwrite only the
-run's own partitions and new products are chosen while ignoring the run's
-own ledger rows, so running it again under the same run id - after a
-failure between any two writes - ends in the same store, outbox and ledger.
+and marks their URLs, in that order. Links that earlier runs marked in the
+store's ledger are skipped, so runs on one store add up. Each write replaces
+what the store holds of the run, and the run's own ledger rows don't count as
+visited, so running it again under the same run id - after a failure between
+any two writes - ends in the same store, outbox and ledger.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.catalog import as_records, new_products
-from ..sinks.store import publish, read_ledger, read_outbox, read_products, store_paths
+from ..operators.links import unvisited_links
+from ..sinks.store import open_ledger, publish, read_ledger, read_outbox, read_products, store_paths
 from ..sources.settings import topic
 from ..sources.tables import Crawl
 
 
 def run_crawl(c: Crawl, store_dir: str) -> dict[str, str]:
-    run = c.current_run.select("run_id").scalar()
-    records = as_records(new_products(c))
-    key_topic = topic(c.settings).scalar()
-    return publish(c.spark, records, store_dir, key_topic, F.col("run_id") == run)
+    run_id = c.current_run.first()["run_id"]
+    earlier = open_ledger(c.spark, store_paths(store_dir)["ledger"]).where(F.col("run_id") != run_id)
+    links = unvisited_links(c).join(earlier.select("url"), "url", "left_anti")
+    records = as_records(new_products(c, links))
+    return publish(c.spark, records, store_dir, topic(c.settings).scalar(), run_id)
 
 
 def run_products(c: Crawl, store_dir: str) -> DataFrame:

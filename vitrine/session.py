@@ -40,19 +40,28 @@ def build_session(master: str | None = None, app: str = "vitrine", **conf) -> Sp
     return builder.getOrCreate()
 
 
+def require_shared(master: str, folder: str) -> None:
+    """Raise where executors on other machines would each write to their own ``folder``."""
+    one_machine = master == "local" or master.startswith("local[")
+    if not one_machine and (folder.startswith("file:") or "://" not in folder):
+        raise ValueError(f"{folder} is local to each machine: set spark.checkpoint.dir to a folder that all executors share")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Where it is
     unset (a static setting, so it cannot be set on a running session), a
     folder under the SQL warehouse is registered as the context's checkpoint
-    folder, so later ``checkpoint()`` calls land there too.
+    folder, so later ``checkpoint()`` calls land there too. On a cluster that
+    folder must not be a local one, which each executor would have for itself.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    require_shared(sc.master, warehouse)
     sc.setCheckpointDir(f"{warehouse}/_vitrine_work")
     return sc.getCheckpointDir().rstrip("/")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..schemas import DATA, META
 from ..sources.exports import product_scan
+from .store import add_products, read_products
 
 
 def export_products(exports: DataFrame) -> DataFrame:
@@ -47,10 +48,9 @@ def upsert_into_store(spark, store_path: str, exports: DataFrame) -> DataFrame:
     Inserted rows carry no run (``run_id`` NULL); store rows are never
     rewritten, so a second call appends nothing.
     """
-    from .store import read_products
     store = read_products(spark, store_path)
     new = export_products(exports).join(store.select("id"), "id", "left_anti")
-    new.write.mode("append").partitionBy("run_id", "shop").parquet(store_path)
+    add_products(new, store_path)
     return read_products(spark, store_path)
 
 
