@@ -99,7 +99,8 @@ def pages():
     return out
 
 
-def crawl(spark, visited=(), run_id=None, page_rows=None):
+def crawl(spark, visited=(), run_id=None, page_rows=None, **tables):
+    """The made-up crawl; ``tables`` gives rows of further input tables by name."""
     frames = {
         "crawled_pages": spark.createDataFrame(page_rows or pages(), TABLES["crawled_pages"]),
         "shop_settings": spark.createDataFrame(
@@ -112,4 +113,5 @@ def crawl(spark, visited=(), run_id=None, page_rows=None):
         "product_exports": spark.createDataFrame([], TABLES["product_exports"]),
         "visited_urls": spark.createDataFrame(list(visited), TABLES["visited_urls"]),
     }
+    frames |= {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in tables.items()}
     return Crawl(spark, frames, run_id=run_id)

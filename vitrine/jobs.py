@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import catalog, elements, fields, links, listings, menus, snapshots, store
-from .plans import crawl
+from .operators import catalog, elements, fetch_plan as plan, fields, history, links, listings, menus, snapshots, store
+from .operators import versions
+from .plans import backfill, crawl
 from .session import fresh_dir
-from .sinks import merge
+from .sinks import delivery, merge
+from .sinks import exports as export_files
 from .sinks import store as sink
 from .sources import exports, settings
 from .sources.tables import Crawl
+from .streaming import corrections
 from .streaming import pages as streams
 
 
@@ -123,6 +126,10 @@ def listing_presence(spark, folder):
     return listings.listing_presence(_c(spark, folder))
 
 
+def fetch_plan(spark, folder):
+    return plan.fetch_plan(_c(spark, folder))
+
+
 # -- products ---------------------------------------------------------------------
 
 def product_roots(spark, folder):
@@ -202,6 +209,19 @@ def catalog_run(spark, folder):
     return crawl.catalog_run(_c(spark, folder), fresh_dir(spark, "catalog-run"))
 
 
+def crawl_backfill(spark, folder):
+    """Make all logged runs again into a new store."""
+    return backfill.backfill(_c(spark, folder), fresh_dir(spark, "backfill"))
+
+
+def price_history(spark, folder):
+    return history.price_history(_c(spark, folder))
+
+
+def delisted_products(spark, folder):
+    return history.delisted_products(_c(spark, folder))
+
+
 # -- store, export and ledger -----------------------------------------------------------
 
 def normalize_text(spark, folder):
@@ -277,6 +297,26 @@ def product_upsert(spark, folder):
     return merge.upsert_view(merge.upsert_into_store(spark, path, c.exports))
 
 
+def store_versions(spark, folder):
+    return versions.store_versions(_c(spark, folder))
+
+
+def store_export(spark, folder):
+    """Write the stored products as a JSON export and read its lines back."""
+    path = fresh_dir(spark, "export")
+    export_files.write_export(_c(spark, folder).stored, path)
+    return export_files.read_export(spark, path)
+
+
+def key_delivery(spark, folder):
+    """Deliver the keys of the stored products to a new table."""
+    c = _c(spark, folder)
+    record = fresh_dir(spark, "delivery")
+    outbox = sink.outbox_rows(c.stored, settings.topic(c.settings).scalar())
+    delivery.deliver(outbox, record, settings.retry_max(c.settings))
+    return delivery.delivered(spark, record)
+
+
 # -- streams --------------------------------------------------------------------------------
 
 def _page_stream(spark, folder: str):
@@ -308,6 +348,18 @@ def stream_publish(spark, folder):
     return streams.read_published(spark, f"{base}/store")
 
 
+def stream_publish_late(spark, folder):
+    """Publish from the crawled pages, then go on with the late ones, and report what those changed."""
+    c = _c(spark, folder)
+    base = fresh_dir(spark, "publish-late")
+    store_dir, checkpoint = f"{base}/store", f"{base}/_checkpoint"
+    corrections.publish_corrected(c, _page_stream(spark, folder), store_dir, checkpoint).awaitTermination()
+    before = corrections.last_batch(spark, store_dir)
+    both = streams.page_stream(spark, folder, "{crawled,late}_pages.parquet")
+    corrections.publish_corrected(c, both, store_dir, checkpoint).awaitTermination()
+    return corrections.corrections(spark, store_dir, before)
+
+
 def stream_run_progress(spark, folder):
     c = _c(spark, folder)
     base = fresh_dir(spark, "run-progress")

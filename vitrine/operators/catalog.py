@@ -8,9 +8,10 @@ of those pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.broadcast import bounded
 from ..schemas import COMPOSITION
 from ..sources.tables import Crawl
 from .fields import containers, currency_tokens, parsed_pages, product_fields
@@ -31,12 +32,20 @@ def product_id(shop: Column, url: Column, root_ord: Column) -> Column:
     return F.substring(F.sha2(key, 256), 1, 24)
 
 
-def run_start_text(c: Crawl) -> Column:
-    """Start of the current run as RFC 3339 text in UTC, one value for the whole run."""
-    tz = c.spark.conf.get("spark.sql.session.timeZone")
-    started = c.current_run.select(
-        F.date_format(F.to_utc_timestamp("started_at", tz), ISO_UTC).alias("t"))
-    return started.scalar()
+def start_text(spark: SparkSession) -> Column:
+    """``started_at`` as RFC 3339 text in UTC, without fractions of a second."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return F.date_format(F.to_utc_timestamp("started_at", tz), ISO_UTC)
+
+
+def with_run(rows: DataFrame, c: Crawl) -> DataFrame:
+    """Add ``run_id`` and ``insert_date``, the start of that run: the current run, or each row's own."""
+    started = start_text(c.spark).alias("insert_date")
+    if c.scope:
+        return rows.join(bounded(c.runs.select("run_id", started).distinct()), "run_id")
+    run = c.current_run.select("run_id", started)
+    return (rows.withColumn("run_id", run.select("run_id").scalar())
+                .withColumn("insert_date", run.select("insert_date").scalar()))
 
 
 def containers_for(c: Crawl, found: DataFrame, snaps: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def new_containers(c: Crawl, links: DataFrame | None = None, profile: str | None
 
 def provenance_of(rows: DataFrame, c: Crawl) -> DataFrame:
     loc = locales(c).select("shop", "locale_ord", "domain", "localeLCID", "alpha3Code", "baseURL")
-    return rows.join(loc, ["shop", "locale_ord"], "inner").withColumn("insert_date", run_start_text(c))
+    return with_run(rows.join(loc, ["shop", "locale_ord"], "inner"), c)
 
 
 def provenance(c: Crawl) -> DataFrame:
@@ -76,9 +85,7 @@ def product_ids(c: Crawl) -> DataFrame:
 def products_from(c: Crawl, rows: DataFrame) -> DataFrame:
     """Flat product rows (fields, provenance, key, run) for container rows with link context."""
     f = product_fields(provenance_of(rows, c), currency_tokens(c))
-    run = c.current_run.select("run_id").scalar()
-    return (f.withColumn("id", product_id(F.col("shop"), F.col("url"), F.col("root_ord")))
-             .withColumn("run_id", run))
+    return f.withColumn("id", product_id(F.col("shop"), F.col("url"), F.col("root_ord")))
 
 
 def new_products(c: Crawl, links: DataFrame | None = None, profile: str | None = None) -> DataFrame:
@@ -86,8 +93,8 @@ def new_products(c: Crawl, links: DataFrame | None = None, profile: str | None =
     return products_from(c, new_containers(c, links, profile))
 
 
-def as_records(f: DataFrame) -> DataFrame:
-    """Flat product rows to the nested store schema, with partition columns."""
+def as_records(f: DataFrame, *more: str) -> DataFrame:
+    """Flat product rows to the nested store schema, with partition columns and ``more`` of their columns."""
     meta = F.struct(
         F.col("domain").alias("domain"), F.col("localeLCID").alias("localeLCID"),
         F.col("alpha3Code").alias("alpha3Code"), F.col("shop").alias("shopName"),
@@ -102,7 +109,7 @@ def as_records(f: DataFrame) -> DataFrame:
         F.struct(F.lit("").alias("noBackgroundImageUrl"),
                  F.col("stock_image_urls").alias("stockImageUrls")).alias("images"))
     return f.select("id", meta.alias("metaInformation"), data.alias("data"),
-                    F.col("run_id").cast("bigint").alias("run_id"), "shop")
+                    F.col("run_id").cast("bigint").alias("run_id"), "shop", *more)
 
 
 def product_records(c: Crawl) -> DataFrame:

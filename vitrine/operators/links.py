@@ -52,7 +52,7 @@ def with_shop(df: DataFrame, c: Crawl, url_col: str = "url", how: str = "inner")
 
 def snapshots(c: Crawl) -> DataFrame:
     """The snapshot of every URL without its body, chosen once per job for all joins."""
-    return c.stage("snapshots", lambda: snapshot_keys(c.pages))
+    return c.stage("snapshots", lambda: snapshot_keys(c.pages, *c.scope))
 
 
 def shop_snapshots(c: Crawl, profile: str | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def home_pages(c: Crawl) -> DataFrame:
     """Parsed home page of each locale, one row per locale (pages without one give none)."""
     loc = locales(c)
     homes = snapshots(c).join(loc.select(F.col("baseURL").alias("url")).distinct(), "url")
-    parsed = with_elements(with_bodies(homes, c.pages).select("url", "page_id", "html"), keep={"a", "button"})
+    parsed = with_elements(with_bodies(homes, c.pages).select("url", "page_id", "html", *c.scope), keep={"a", "button"})
     return parsed.join(loc, parsed["url"] == loc["baseURL"], "inner").drop(parsed["url"])
 
 
@@ -134,7 +134,7 @@ def _category_links(c: Crawl) -> DataFrame:
     links = (F.when(F.col("profile") == "A", F.filter("nodes", a_rule.test))
              .when(F.col("profile") == "B",
                    F.filter("nodes", lambda n: b_rule.test(n) & ~_href(n).startswith("#"))))
-    ex = h.select("shop", "locale_ord", "profile", F.col("baseURL").alias("page_url"), "nodes",
+    ex = h.select(*c.scope, "shop", "locale_ord", "profile", F.col("baseURL").alias("page_url"), "nodes",
                   F.posexplode(links).alias("link_ord", "n"))
     n = F.col("n")
     fourth = F.try_element_at(n["ancestors"], F.lit(4))
@@ -143,7 +143,7 @@ def _category_links(c: Crawl) -> DataFrame:
                                & F.array_contains(b["ancestors"], fourth)))
     is_a = F.col("profile") == "A"
     return ex.select(
-        "shop", "locale_ord",
+        *c.scope, "shop", "locale_ord",
         F.col("link_ord").cast("int").alias("link_ord"),
         F.when(is_a, _href(n)).otherwise(
             strip_fragment(resolve(F.col("page_url"), _href(n)))).alias("url"),
@@ -173,8 +173,8 @@ def _listing_join(c: Crawl) -> DataFrame:
     links = a.unionByName(b)
     dom = shop_domains(c)
     links = links.join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain"))).drop("domain")
-    j = links.join(snapshots(c).select("url", "page_id"), "url", "left")
-    return j.select("shop", "locale_ord", "link_ord", "url", "sex", "category", "page_id",
+    j = links.join(snapshots(c).select("url", "page_id", *c.scope), ["url", *c.scope], "left")
+    return j.select(*c.scope, "shop", "locale_ord", "link_ord", "url", "sex", "category", "page_id",
                     F.col("page_id").isNotNull().alias("found"))
 
 
@@ -187,12 +187,12 @@ def product_links(c: Crawl) -> DataFrame:
     a_rule, b_rule = PROFILE_A.product_link, PROFILE_B.product_link
     anchors = (F.when(F.col("profile") == "A", F.filter("nodes", a_rule.test))
                .when(F.col("profile") == "B", F.filter("nodes", product_anchor(b_rule))))
-    ex = rows.select("shop", "locale_ord", "link_ord", "profile", F.col("url").alias("listing_url"),
+    ex = rows.select(*c.scope, "shop", "locale_ord", "link_ord", "profile", F.col("url").alias("listing_url"),
                      "sex", "category", F.posexplode(anchors).alias("item_ord", "n"))
     href = _href(F.col("n"))
     url = F.when(F.col("profile") == "A", href).otherwise(
         strip_fragment(resolve(F.col("listing_url"), href)))
-    return ex.select("shop", "locale_ord", "link_ord", F.col("item_ord").cast("int").alias("item_ord"),
+    return ex.select(*c.scope, "shop", "locale_ord", "link_ord", F.col("item_ord").cast("int").alias("item_ord"),
                      url.alias("url"), "sex", "category")
 
 
@@ -204,25 +204,30 @@ def first_seen_links(c: Crawl) -> DataFrame:
 def _first_seen_links(c: Crawl) -> DataFrame:
     dom = shop_domains(c)
     pl = product_links(c).join(dom, "shop", "inner").where(on_host(F.col("url"), F.col("domain")))
-    first = pl.groupBy("shop", "url").agg(
+    first = pl.groupBy(*c.scope, "shop", "url").agg(
         F.min(F.struct("locale_ord", "link_ord", "item_ord", "sex", "category")).alias("f"),
         F.count("*").alias("sightings"))
-    return first.select("shop", "url", "f.locale_ord", "f.link_ord", "f.item_ord", "f.sex",
+    return first.select(*c.scope, "shop", "url", "f.locale_ord", "f.link_ord", "f.item_ord", "f.sex",
                         "f.category", F.col("sightings").cast("bigint").alias("sightings"))
 
 
 def unvisited_links(c: Crawl, seen: DataFrame | None = None) -> DataFrame:
-    """First-seen product links minus URLs that runs other than the current one visited."""
+    """First-seen product links minus URLs that other runs visited: other than the current one, or than the link's own."""
     if seen is None:
         return c.stage("unvisited_links", lambda: _unvisited(c, first_seen_links(c)))
     return _unvisited(c, seen)
 
 
 def _unvisited(c: Crawl, seen: DataFrame) -> DataFrame:
-    current = c.current_run.select("run_id")
-    earlier = c.visited.where(F.col("run_id") != current.scalar()).select("url")
-    kept = seen.join(earlier, "url", "left_anti")
-    return kept.select("shop", "url", "locale_ord", "link_ord", "item_ord", "sex", "category")
+    if c.scope:
+        marks = c.visited.select("url", F.col("run_id").alias("marked_by"))
+        elsewhere = (seen["url"] == marks["url"]) & (seen["run_id"] != marks["marked_by"])
+        kept = seen.join(marks, elsewhere, "left_anti")
+    else:
+        current = c.current_run.select("run_id")
+        earlier = c.visited.where(F.col("run_id") != current.scalar()).select("url")
+        kept = seen.join(earlier, "url", "left_anti")
+    return kept.select(*c.scope, "shop", "url", "locale_ord", "link_ord", "item_ord", "sex", "category")
 
 
 def product_page_join(c: Crawl, links: DataFrame | None = None) -> DataFrame:
@@ -233,6 +238,6 @@ def product_page_join(c: Crawl, links: DataFrame | None = None) -> DataFrame:
 
 
 def _product_page_join(c: Crawl, links: DataFrame) -> DataFrame:
-    j = links.join(snapshots(c).select("url", "page_id"), "url", "left")
-    return j.select("shop", "url", "locale_ord", "sex", "category", "page_id",
+    j = links.join(snapshots(c).select("url", "page_id", *c.scope), ["url", *c.scope], "left")
+    return j.select(*c.scope, "shop", "url", "locale_ord", "sex", "category", "page_id",
                     F.col("page_id").isNotNull().alias("found"))

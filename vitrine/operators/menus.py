@@ -35,24 +35,24 @@ def audience_flag(c: Crawl, cat: DataFrame | None = None) -> DataFrame:
     tested = F.when(F.col("profile") == "A", F.col("label")).otherwise(F.col("heading"))
     stems = F.array(*[F.col(s) for s in _STEMS])
     return j.select(
-        "shop", "locale_ord", "link_ord", "url", "label", "heading", "profile",
+        *c.scope, "shop", "locale_ord", "link_ord", "url", "label", "heading", "profile",
         tested.alias("tested"),
         F.exists(stems, lambda s: tested.contains(s)).alias("audience"),
     )
 
 
-def _menu_window():
-    return (Window.partitionBy("shop", "locale_ord").orderBy("link_ord")
+def _menu_window(c: Crawl):
+    return (Window.partitionBy(*c.scope, "shop", "locale_ord").orderBy("link_ord")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def menu_context_a(c: Crawl, cat: DataFrame | None = None) -> DataFrame:
     """Layout A: an audience label sets ``sex``, any other label sets ``category``; both carry forward."""
     f = audience_flag(c, cat).where(F.col("profile") == "A")
-    w = _menu_window()
+    w = _menu_window(c)
     sex = F.last(F.when(F.col("audience"), F.col("label")), ignorenulls=True).over(w)
     cat_ = F.last(F.when(~F.col("audience"), F.col("label")), ignorenulls=True).over(w)
-    return f.select("shop", "locale_ord", "link_ord", "url",
+    return f.select(*c.scope, "shop", "locale_ord", "link_ord", "url",
                     F.coalesce(sex, F.lit("")).alias("sex"),
                     F.coalesce(cat_, F.lit("")).alias("category"))
 
@@ -62,10 +62,10 @@ def menu_context_b(c: Crawl, cat: DataFrame | None = None) -> DataFrame:
     category; under any other heading the heading is the category and ``sex``
     carries forward from the last audience heading."""
     f = audience_flag(c, cat).where(F.col("profile") == "B")
-    w = _menu_window()
+    w = _menu_window(c)
     last_sex = F.last(F.when(F.col("audience"), F.col("heading")), ignorenulls=True).over(w)
     return f.select(
-        "shop", "locale_ord", "link_ord", "url",
+        *c.scope, "shop", "locale_ord", "link_ord", "url",
         F.when(F.col("audience"), F.col("heading")).otherwise(F.coalesce(last_sex, F.lit(""))).alias("sex"),
         F.when(F.col("audience"), F.col("label")).otherwise(F.col("heading")).alias("category"),
     )

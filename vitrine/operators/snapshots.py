@@ -27,10 +27,13 @@ def failed_fetch() -> Column:
     return (F.col("http_status") != 200) | F.col("html").isNull()
 
 
-def snapshot_keys(pages: DataFrame) -> DataFrame:
-    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies."""
+def snapshot_keys(pages: DataFrame, *scope: str) -> DataFrame:
+    """``(url, page_id, run_id, fetched_at)`` of every URL's snapshot, without bodies.
+
+    ``scope`` names columns within whose values a URL has a snapshot of its own.
+    """
     rows = pages.where(usable(pages) & F.col("url").isNotNull())
-    best = rows.groupBy("url").agg(F.min(F.struct("fetched_at", "page_id", "run_id")).alias("s"))
+    best = rows.groupBy("url", *scope).agg(F.min(F.struct("fetched_at", "page_id", "run_id")).alias("s"))
     return best.select("url", "s.page_id", "s.run_id", "s.fetched_at")
 
 

@@ -16,14 +16,18 @@ DATA = (
 )
 PRODUCT = f"id string, metaInformation {META}, data {DATA}, run_id bigint, shop string"
 
+PAGE = "page_id bigint, run_id bigint, url string, fetched_at timestamp, http_status int, html string"
+EXPORT = "line_no bigint, doc string"
+
 TABLES = {
-    "crawled_pages": "page_id bigint, run_id bigint, url string, fetched_at timestamp, "
-                     "http_status int, html string",
+    "crawled_pages": PAGE,
+    "late_pages": PAGE,
     "shop_settings": "setting_id bigint, body string, saved_at timestamp",
     "currency_tokens": "token string, currency string",
     "crawl_runs": "run_id bigint, setting_id bigint, started_at timestamp, "
                   "finished_at timestamp, state string",
     "stored_products": PRODUCT,
-    "product_exports": "line_no bigint, doc string",
+    "product_exports": EXPORT,
+    "backup_exports": EXPORT,
     "visited_urls": "url string, run_id bigint, marked_at timestamp",
 }

@@ -41,6 +41,11 @@ def _value(v: Column, path: str, expected: str) -> Column:
 
 def product_scan(exports: DataFrame) -> DataFrame:
     """One row per export line: decoded fields, or ``ok`` false with an error."""
+    return decoded_lines(exports).drop("inserted")
+
+
+def decoded_lines(exports: DataFrame) -> DataFrame:
+    """:func:`product_scan` with ``inserted``, the line's insert date as text."""
     v = J.strict_json(F.col("doc"))
     parsed = exports.select("line_no", v.alias("v"))
     is_object = J.kind(F.col("v")).startswith("OBJECT")
@@ -59,4 +64,5 @@ def product_scan(exports: DataFrame) -> DataFrame:
         ok.alias("ok"),
         F.when(~ok, F.col("error")).alias("error"),
         *[F.when(ok, _value(F.col("v"), path, kind)).alias(name) for name, path, kind in FIELDS],
+        F.when(ok, J.string_at(F.col("v"), ".metaInformation.insertDate")).alias("inserted"),
     )

@@ -77,6 +77,13 @@ def topic(settings: DataFrame) -> DataFrame:
     return doc.select(F.try_variant_get("v", "$.v.kafkaConfig.topic", "string").alias("topic"))
 
 
+def retry_max(settings: DataFrame) -> int:
+    """How often the latest settings allow a failed delivery to be tried again; 0 where they don't say."""
+    doc = latest_settings(settings).select(_parsed(F.col("body"), strict=True).alias("v"))
+    row = doc.select(F.try_variant_get("v", "$.v.kafkaConfig.retryMax", "int").alias("n")).first()
+    return row.n if row and row.n else 0
+
+
 def settings_check(settings: DataFrame) -> DataFrame:
     """One row per saved settings version with its validity and gaps.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +13,36 @@ from ..schemas import TABLES
 from ..session import fresh_dir
 
 
+class TableFolder(dict):
+    """The tables of a folder, each opened on first use: a job needs only the tables it reads."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._spark, self._folder = spark, folder.rstrip("/")
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self[name]
+
+
 class Crawl:
     """Inputs of one catalogue job.
 
     ``Crawl.open(spark, folder)`` reads ``<folder>/<table>.parquet`` with the
     declared schemas; tests build one from in-memory DataFrames. ``run_id``
     names the run being made; when ``None`` it is the run with the latest
-    start (greatest id on ties).
+    start (greatest id on ties). With ``per_run`` every run is followed on its
+    own fetches alone, all runs in one pass: pages and links then meet within a
+    run, and link tables carry its ``run_id``.
     """
 
-    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], run_id: int | None = None,
-                 materialize: bool = True):
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame], run_id: int | None = None,
+                 materialize: bool = True, per_run: bool = False):
         self.spark = spark
         self._frames = frames
         self._run_id = run_id
         self._materialize = materialize
+        self.scope = ("run_id",) if per_run else ()
         self._memo: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
 
@@ -70,12 +88,13 @@ class Crawl:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, run_id: int | None = None) -> "Crawl":
-        folder = folder.rstrip("/")
-        frames = {
-            name: spark.read.schema(ddl).parquet(f"{folder}/{name}.parquet")
-            for name, ddl in TABLES.items()
-        }
-        return cls(spark, frames, run_id)
+        return cls(spark, TableFolder(spark, folder), run_id)
+
+    def by_run(self, pages: DataFrame | None = None) -> "Crawl":
+        """The same inputs with every run kept apart, over ``pages`` or all crawled pages."""
+        pages = self.pages if pages is None else pages
+        own = {"crawled_pages": pages.where(F.col("run_id").isNotNull())}
+        return Crawl(self.spark, ChainMap(own, self._frames), materialize=self._materialize, per_run=True)
 
     def table(self, name: str) -> DataFrame:
         return self._frames[name]
@@ -84,6 +103,10 @@ class Crawl:
     def pages(self) -> DataFrame:
         return self.table("crawled_pages")
 
+    @property
+    def late_pages(self) -> DataFrame:
+        return self.table("late_pages")
+
     @property
     def settings(self) -> DataFrame:
         return self.table("shop_settings")
@@ -104,6 +127,10 @@ class Crawl:
     def exports(self) -> DataFrame:
         return self.table("product_exports")
 
+    @property
+    def backup_exports(self) -> DataFrame:
+        return self.table("backup_exports")
+
     @property
     def visited(self) -> DataFrame:
         return self.table("visited_urls")
