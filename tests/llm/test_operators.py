@@ -102,6 +102,16 @@ def test_edited_passages_are_found_and_distances_are_exact(spark):
     assert sorted(row.doc_id for row in decontamination.without_passages(checked, items).collect()) == [2, 3, 4, 5]
 
 
+def test_passages_are_found_in_any_case(spark):
+    passage = "él añadió que la última canción del niño sonó más allá de la montaña, según contó su tía à"
+    german = "die große Straße führt über die Brücke und weiter außen am Fluß entlang"
+    items = spark.createDataFrame([(1, passage), (2, german)], "item_id long, text string")
+    rows = [(1, f"İİ ẞ {passage.upper()} İ"), (2, f"x {german.upper()} y")]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).orderBy("doc_id").collect()
+    assert [(row.item_id, row.edits, rows[row.doc_id - 1][1][row.start:row.end]) for row in found] == [
+        (1, 0, passage.upper()), (2, 0, german.upper())]
+
+
 def test_toxic_words_are_learned_and_held_out_texts_told_apart(spark):
     insults = ["blargface", "snotwit", "dorkling"]  # made up for the test
     rows = [(i, f"{prose(30)} {rng.choice(insults)} {prose(5)} {rng.choice(insults)}!" if i % 4 == 0 else prose(40), int(i % 4 == 0)) for i in range(600)]

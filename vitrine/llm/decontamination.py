@@ -5,21 +5,23 @@ left untouched. All pieces of all items go into one automaton that reports
 their exact hits in one pass over a text; Myers' bit-parallel edit distance
 then checks the item around each hit.
 
-Texts are compared as UTF-8 bytes, with A-Z lower-cased and any white space
-as a space, so edits count bytes and positions can be mapped back.
+Texts are compared as UTF-8 bytes, without regard to case and with any white
+space as a space, so edits count bytes and positions can be mapped back.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b"\t\n\v\f\r" else b for b in range(256))
+SPACED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 MATCHES = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
 # Bytes of items that are searched for at once; larger benchmarks take several passes.
 BLOCK_BYTES = 1 << 20
@@ -33,7 +35,7 @@ class Item(NamedTuple):
 
 def folded(text: str) -> str:
     """``text`` with one character per byte, ready to compare."""
-    return text.encode().translate(FOLDED).decode("latin-1")
+    return text.casefold().encode().translate(SPACED).decode("latin-1")
 
 
 def closest(pattern: str, text: str) -> tuple[int, int]:
@@ -93,8 +95,9 @@ class Finder:
                 if edits <= item.edits and (number not in best or edits < best[number][0]):
                     tail = searched[max(0, left + end - len(item.text) - edits):left + end]
                     best[number] = (edits, left + end - closest(item.text[::-1], tail[::-1])[1], left + end)
-        octets = text.encode() if best else b""
-        return [(self.items[number].item_id, edits, *(len(octets[:at].decode(errors="ignore")) for at in (start, end)))
+        # Letters can change their length with their case, so each one's end is taken from its folded form.
+        ends = list(accumulate(len(folded(character)) for character in text)) if best else []
+        return [(self.items[number].item_id, edits, bisect_right(ends, start), bisect_right(ends, end))
                 for number, (edits, start, end) in sorted(best.items())]
 
 
@@ -107,7 +110,7 @@ def item_blocks(items: DataFrame, edit_rate: float, least_bytes: int) -> Iterato
     """The distinct items in blocks of bounded size."""
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
-        text = folded(text or "").strip()
+        text = folded(text or "").strip(" ")
         if len(text) < least_bytes:
             continue
         if block and size + len(text) > BLOCK_BYTES:
