@@ -145,6 +145,21 @@ def test_fingerprints_see_an_edit_as_closer_than_another_text(docs, texts):
     assert all(found[i].n_chars == len(text or "") for i, text in enumerate(texts))
 
 
+def test_search_by_fingerprint_finds_light_edits_and_misses_nothing(spark):
+    base = [rng.getrandbits(128) for _ in range(20)]
+    values = {value ^ sum(1 << bit for bit in rng.sample(range(128), n)) for value in base for n in range(0, 24, 2)}
+    prints = spark.createDataFrame([(f"{value:032x}",) for value in values], "fingerprint string")
+    for radius in (0, 3, 10, 15):
+        found = fingerprints.within_radius(prints, prints, radius).collect()
+        expected = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= radius}
+        assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    plain = [prose(80) for _ in range(40)]
+    pairs = [[fingerprints.fingerprint(text).hex() for text in (text, text.replace(text.split()[40], "changed", 1))] for text in plain]
+    edited, own = (spark.createDataFrame([(pair[k],) for pair in pairs], "fingerprint string") for k in (1, 0))
+    met = {(row.query, row.found) for row in fingerprints.within_radius(own, edited).collect()}
+    assert sum((edited, own) in met for own, edited in pairs) >= 34 and len(met) <= 40
+
+
 def test_repeated_strings_go_in_all_copies(docs, texts):
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[3])]
     length, seen = 200, {}

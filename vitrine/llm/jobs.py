@@ -64,7 +64,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How far the fingerprint of every document moves under an edit.
 
     For every twentieth id, ``n_near`` counts the documents whose fingerprints
-    are within three bits of its own, itself included; it is null for others.
+    are as close to its own as a light edit leaves them, itself included; it is
+    null for others.
     """
     marked = staged(fingerprints.edited_fingerprints(table(spark, folder, "documents")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.count("*").alias("documents"), F.max((F.col("doc_id") % 20 == 0)).alias("asked"))
