@@ -181,6 +181,22 @@ def test_language_model_counts_exactly_and_sums_to_one(docs, texts):
     assert next(row for row in scored if row.doc_id == 0).score > next(row for row in scored if row.doc_id == 0).base_score
 
 
+def test_language_model_knows_rare_words_and_longer_contexts(spark):
+    texts = spark.createDataFrame([("red b c",), ("blue b d",), ("one rare word",)], "text string")
+    words = language_model.count_words(texts, 8)
+    lengths = language_model.count_sequences(texts, words, 3)
+    hasher = language_model.Hasher()
+
+    def probability(text):
+        ids = words.look_up(hasher(text)[:-1])[0]
+        return 10 ** language_model.log10_probabilities(words, lengths, ids, np.array([0]))[-1]
+
+    assert probability("red b c") > probability("red b d") and probability("one rare") > probability("one c") > probability("one unseen")
+    end = words.look_up(hasher("red b"))[0]
+    total = 10 ** language_model.log10_probabilities(words, lengths, end, np.array([0]))[-1]
+    assert np.isclose(total + sum(probability(f"red b {w}") for w in "red blue b c d one rare word unseen".split()), 1)
+
+
 def test_url_rules_and_distrust_against_the_links(spark):
     rows = [(1, "http://Bad.example/x?y", ""), (2, "https://fan.example/", '<a href="http://bad.example/x">'), (3, None, None), (4, "no scheme", ""),
             (5, "http://good.example", '<a href="//other.example/">'), (6, "http://other.example/a#b", "")]

@@ -146,6 +146,6 @@ class HashArrays:
         return rows, counts
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=32)
 def worker_arrays(files: tuple[Shard, ...], shards: int, width: int) -> HashArrays:
     return HashArrays(files, shards, width)

@@ -1,14 +1,15 @@
-"""An interpolated, modified Kneser-Ney model of word pairs, counted in Spark.
+"""An interpolated, modified Kneser-Ney model of word sequences, counted in Spark.
 
 Counts live in sorted hash arrays (:mod:`.hash_arrays`) that the scoring
-workers map: words and pairs with their counts, how many different words
-follow each word, and how many precede it. Words seen fewer than ``RARE_BELOW``
-times form one class, whose probability its members and unseen words share.
+workers map: words, and for each length the sequences with their counts and
+how many different words follow each context. Only the longest sequences are
+counted in the texts; the count of a shorter one is the number of different
+words before it. Unseen words share one probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +21,12 @@ from ..session import fresh_dir
 from .hash_arrays import ARROW_SCHEMA, SCHEMA, Shard, blocks, gathered, worker_arrays, write_shard
 from .tables import staged
 
-RARE_BELOW = 3
 END = b"\n"  # no word contains white space
 ROWS_AT_ONCE = 256
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 500_000
-# Ids in pairs; other words are numbered from 2 on.
-RARE, START = 0, 1
+# Ids in sequences; training words are numbered from 2 on.
+UNSEEN, START = 0, 1
 
 
 class Hasher:
@@ -56,24 +56,40 @@ def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
 
 
-def counted(name: str, keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Blocks with the counts of the keys, added up over a few million tokens before they leave the task."""
+def counted(pieces: Iterator[np.ndarray], packed: Callable[[np.ndarray], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces, packed together for about a million tokens at a time before they leave the task."""
     held, size = [], 0
-    for some in keys:
-        held.append(some)
-        size += len(some)
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
         if size > TOKENS_AT_ONCE:
-            yield blocks(name, np.concatenate(held), np.ones((size, 1), np.int64), shards)
+            yield packed(np.concatenate(held))
             held, size = [], 0
     if size:
-        yield blocks(name, np.concatenate(held), np.ones((size, 1), np.int64), shards)
+        yield packed(np.concatenate(held))
 
 
-def pair_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each token's id below that of the token before it; the first token of a text follows START."""
-    before = np.concatenate([ids[:1], ids[:-1]])
-    before[starts] = START
-    return before << np.uint64(32) | ids
+def sequences(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each token a row of ids: the ``length - 1`` tokens before it, START before the text, and its own."""
+    at = np.arange(len(ids))
+    place = at - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    return np.stack([np.where(place >= back, ids[np.maximum(at - back, 0)], START) for back in range(length - 1, -1, -1)], axis=1)
+
+
+def sequence_keys(ids: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of ids; that of an empty row is 0."""
+    keys = np.zeros(len(ids), np.uint64)
+    for column in ids.T:
+        keys = (keys ^ (column.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
+        keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def sequence_blocks(ids: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Blocks with the count of each sequence and the sums of its ids, which the count divides back into the ids."""
+    counts = np.concatenate([np.ones((len(ids), 1), np.int64), ids], axis=1)
+    return blocks(f"sequences-{ids.shape[1]}", sequence_keys(ids), counts, shards)
 
 
 @dataclass(frozen=True)
@@ -84,25 +100,22 @@ class Words:
     shards: int
     tokens: int
     types: int
-    rare_types: int
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the training count of each token."""
         distinct, back = np.unique(hashes, return_inverse=True)
         rows, counts = worker_arrays(self.files, self.shards, 1).find(distinct)
-        ids = np.where(counts[:, 0] >= RARE_BELOW, rows + 2, RARE).astype(np.uint64)
+        ids = np.where(rows >= 0, rows + 2, UNSEEN)
         return ids[back], counts[back, 0]
 
 
 @dataclass(frozen=True)
-class Pairs:
-    """Pairs by key with their counts, and by id what follows and precedes a word."""
+class Length:
+    """The sequences of one length by key, and by context all uses and the different followers seen once, twice, more often."""
 
-    files: tuple[Shard, ...]
-    after: tuple[Shard, ...]   # all uses; different followers seen once, twice, more often
-    before: tuple[Shard, ...]  # different words before
+    counts: tuple[Shard, ...]
+    contexts: tuple[Shard, ...]
     discounts: tuple[float, float, float]
-    different: int
 
 
 def file_tuples(rows: list, name: str) -> tuple[Shard, ...]:
@@ -118,84 +131,85 @@ def count_words(texts: DataFrame, shards: int) -> Words:
     folder = fresh_dir(texts.sparkSession, "llm-words")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return counted("words", (hashes for _, hashes, _ in hashed(batches)), shards)
+        return counted((hashes for _, hashes, _ in hashed(batches)),
+                       lambda hashes: blocks("words", hashes, np.ones((len(hashes), 1), np.int64), shards))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard, keys, counts in gathered(batches):
             yield write_shard(folder, name, shard, keys, counts)
-            rare = int((counts < RARE_BELOW).sum())
-            yield pa.RecordBatch.from_pylist([{"name": "tokens", "rows": int(counts.sum())}, {"name": "rare", "rows": rare}], schema=ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist([{"name": "tokens", "rows": int(counts.sum())}], schema=ARROW_SCHEMA)
 
-    rows = together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write, SCHEMA).collect()  # three short rows a shard
-    total = {name: sum(row.rows for row in rows if row.name == name) for name in ("words", "tokens", "rare")}
-    return Words(file_tuples(rows, "words"), shards, total["tokens"], total["words"], total["rare"])
+    rows = together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write, SCHEMA).collect()  # two short rows a shard
+    total = {name: sum(row.rows for row in rows if row.name == name) for name in ("words", "tokens")}
+    return Words(file_tuples(rows, "words"), shards, total["tokens"], total["words"])
 
 
-def count_pairs(texts: DataFrame, words: Words) -> Pairs:
-    folder, shards = fresh_dir(texts.sparkSession, "llm-pairs"), words.shards
+def count_sequences(texts: DataFrame, words: Words, order: int) -> tuple[Length, ...]:
+    """The sequences of 1 to ``order`` words."""
+    folder, shards = fresh_dir(texts.sparkSession, "llm-sequences"), words.shards
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return counted("pairs", (pair_keys(words.look_up(hashes)[0], starts) for _, hashes, starts in hashed(batches)), shards)
-
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard, keys, counts in gathered(batches):
-            yield write_shard(folder, name, shard, keys, counts)
-            times = counts[:, 0]
-            yield pa.RecordBatch.from_pylist([{"name": f"seen {n}", "rows": int((times == n).sum())} for n in (1, 2, 3, 4)], schema=ARROW_SCHEMA)
-            yield blocks("after", keys >> np.uint64(32), np.stack([times, times == 1, times == 2, times > 2], axis=1).astype(np.int64), shards)
-            yield blocks("before", keys & np.uint64(0xFFFFFFFF), np.ones((len(keys), 1), np.int64), shards)
-
-    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard, keys, counts in gathered(batches):
-            yield write_shard(folder, name, shard, keys, counts)
+        return counted((sequences(words.look_up(hashes)[0], starts, order) for _, hashes, starts in hashed(batches)),
+                       lambda ids: sequence_blocks(ids, shards))
 
-    written = staged(together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write_pairs, SCHEMA), "pairs")
-    by_word = together(written.where("keys IS NOT NULL"), shards).mapInArrow(write_words, SCHEMA).collect()  # a row a shard
-    rows = written.where("keys IS NULL").drop("keys", "counts").collect()
-    seen = [max(1, sum(row.rows for row in rows if row.name == f"seen {n}")) for n in (1, 2, 3, 4)]
-    share = seen[0] / (seen[0] + 2 * seen[1])
-    discounts = tuple(min(n, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
-    files = file_tuples(rows, "pairs")
-    return Pairs(files, file_tuples(by_word, "after"), file_tuples(by_word, "before"), discounts, sum(file.rows for file in files))
-
-
-def log10_probabilities(words: Words, pairs: Pairs, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, shard, keys, sums in gathered(batches):
+            if name.startswith("contexts"):
+                yield write_shard(folder, name, shard, keys, sums)
+                continue
+            times, ids = sums[:, 0], sums[:, 1:] // sums[:, :1]
+            length = ids.shape[1]
+            yield write_shard(folder, name, shard, keys, times)
+            yield pa.RecordBatch.from_pylist(
+                [{"name": f"seen-{length}-{n}", "rows": int((times == n).sum())} for n in (1, 2, 3, 4)], schema=ARROW_SCHEMA)
+            followers = np.stack([times, times == 1, times == 2, times > 2], axis=1).astype(np.int64)
+            yield blocks(f"contexts-{length}", sequence_keys(ids[:, :-1]), followers, shards)
+            if length > 1:
+                yield sequence_blocks(ids[:, 1:], shards)
+
+    rows, moved = [], texts.mapInArrow(count, SCHEMA)
+    for _ in range(order + 1):  # each step writes one length and the contexts of the length before
+        written = staged(together(moved, shards).mapInArrow(write, SCHEMA), "sequences")
+        rows += written.where("keys IS NULL").drop("keys", "counts").collect()  # a few short rows a shard
+        moved = written.where("keys IS NOT NULL")
+
+    def discounts(length: int) -> tuple[float, ...]:
+        seen = [max(1, sum(row.rows for row in rows if row.name == f"seen-{length}-{n}")) for n in (1, 2, 3, 4)]
+        share = seen[0] / (seen[0] + 2 * seen[1])
+        return tuple(min(n, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
+
+    return tuple(Length(file_tuples(rows, f"sequences-{n}"), file_tuples(rows, f"contexts-{n}"), discounts(n)) for n in range(1, order + 1))
+
+
+def log10_probabilities(words: Words, lengths: tuple[Length, ...], ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The model's log10 probability of every token."""
-    discounts = np.array(pairs.discounts)
-    distinct, back = np.unique(pair_keys(ids, starts), return_inverse=True)
-    before, current = distinct >> np.uint64(32), distinct & np.uint64(0xFFFFFFFF)
-
-    own, own_back = np.unique(current, return_inverse=True)
-    preceded = worker_arrays(pairs.before, words.shards, 1).find(own)[1][:, 0]
-    preceded_types = sum(file.rows for file in pairs.before)
-    different = max(1, pairs.different)
-    spread = discounts[0] * preceded_types / different / (words.types + 1)
-    members = np.where(own == RARE, words.rare_types + 1, 1)
-    lower = np.maximum(preceded - discounts[0], 0) / different + spread * members
-
-    contexts, context_back = np.unique(before, return_inverse=True)
-    after = worker_arrays(pairs.after, words.shards, 4).find(contexts)[1]
-    uses = np.maximum(after[:, 0], 1)
-    left = np.where(after[:, 0] > 0, after[:, 1:] @ discounts / uses, 1.0)
-
-    seen = worker_arrays(pairs.files, words.shards, 1).find(distinct)[1][:, 0]
-    taken = np.array([0.0, *discounts])[np.minimum(seen, 3)]
-    p = (seen - taken) / uses[context_back] + left[context_back] * lower[own_back]
-    return np.log10(p / members[own_back])[back]
-
-
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+    def found(files: tuple[Shard, ...], rows: np.ndarray, width: int) -> np.ndarray:
+        distinct, back = np.unique(sequence_keys(rows), return_inverse=True)
+        return worker_arrays(files, words.shards, width).find(distinct)[1][back]
+
+    longest = sequences(ids, starts, len(lengths))
+    p = np.full(len(ids), 1 / (words.types + 1))
+    for length, known in enumerate(lengths, 1):
+        rows = longest[:, len(lengths) - length:]
+        seen, after = found(known.counts, rows, 1)[:, 0], found(known.contexts, rows[:, :-1], 4)
+        uses = np.maximum(after[:, 0], 1)
+        left = np.where(after[:, 0] > 0, after[:, 1:] @ np.array(known.discounts) / uses, 1.0)
+        p = (seen - np.array([0.0, *known.discounts])[np.minimum(seen, 3)]) / uses + left * p
+    return np.log10(p)
+
+
+def score(docs: DataFrame, training: DataFrame, order: int = 3) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
-    ``score`` is the log10 probability of the text under the pair model learned
-    from all of ``training``, ``base_score`` that under add-one word counts;
+    ``score`` is the log10 probability of the text under the model of ``order``
+    words learned from all of ``training``, ``base_score`` that under add-one word counts;
     perplexity is ``pow(10, -score / n_tokens)``. ``n_known`` counts tokens
     seen in training. Both tables have ``doc_id, text``; null texts count as
     empty, which leaves the end token. Repeated rows count and stay.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = count_words(training.select("text"), shards)
-    pairs = count_pairs(training.select("text"), words)
+    lengths = count_sequences(training.select("text"), words, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, starts in hashed(batches):
@@ -203,7 +217,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.log10((counts + 1) / (words.tokens + words.types + 1))
             columns = [np.diff(np.append(starts, len(ids))), np.add.reduceat((counts > 0).astype(np.int64), starts),
                        np.full(len(starts), words.tokens), np.add.reduceat(base, starts),
-                       np.add.reduceat(log10_probabilities(words, pairs, ids, starts), starts)]
+                       np.add.reduceat(log10_probabilities(words, lengths, ids, starts), starts)]
             yield pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, columns)], names=names)
 
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
