@@ -138,6 +138,16 @@ def test_private_data_by_form_and_by_context(spark):
     assert clean[0].text == "a [IP] b 10.0.0.256 c [CARD] d 4111 1111 1111 1112 e [PHONE]." and clean[1].text is None
 
 
+def test_numbers_in_groups_are_revealed_whole(spark):
+    # Made-up phone numbers; only those with a plus sign have a known form.
+    numbers = ["555 123 456", "0171 555 0199", "(0171) 555-0199", "0171.555.0199", "01715550199"]
+    rows = [(i, f"{prose(9)} tel: +44 20 7946 {1000 + i} {prose(5)}") for i in range(80)] + [
+        (100 + i, f"call tel: {number}{end}") for i, number in enumerate(numbers) for end in (" or write", ". Thanks", " 2nd floor")]
+    clean = private_data.redacted(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100").collect()
+    assert sorted(row.text for row in clean) == sorted(
+        f"call tel: [PHONE]{end}" for _ in numbers for end in (" or write", ". Thanks", " 2nd floor"))
+
+
 def test_fingerprints_see_an_edit_as_closer_than_another_text(docs, texts):
     found = {row.doc_id: row for row in fingerprints.edited_fingerprints(docs.dropDuplicates(["doc_id"])).collect()}
     assert sorted(found) == list(range(len(texts)))

@@ -33,8 +33,14 @@ FORMS = {
     "card": Form(r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){12}"),
     "phone": Form(r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9][\x20().0-9-]"),
 }
-# Strings without white space that hold four digits or an at sign.
-IDENTIFIER_LIKE = Form(r"[^\s0-9@]*+(?:@\S++|[0-9][^\s0-9]*+[0-9][^\s0-9]*+[0-9][^\s0-9]*+[0-9]\S*+)", r"@|[0-9]\S*[0-9]")
+# Digits in groups, joined by brackets, dots, hyphens or slashes; the token holds nothing else but closing punctuation.
+DIGITS = r"""[+(]?[0-9]++(?:[()./-]{1,2}[0-9]++)*+(?=[.,;:!?)\]"']*+(?:\s|\z))"""
+# Such tokens joined by single spaces, with four digits in sight; an IP address stands for itself.
+NUMBER = (r"(?<![^\s\[\"'])(?=[+(]?[0-9](?:(?:[()./-]{0,2}|\)?\x20\(?)[0-9]){3})"
+          rf"{DIGITS}(?:\)?\x20(?![0-9]++(?:\.[0-9]++){{3}}(?![.0-9])){DIGITS})*+")
+# Numbers in groups, and strings without white space that hold four digits or an at sign.
+IDENTIFIER_LIKE = Form(
+    rf"(?:{NUMBER}|[^\s0-9@]*+(?:@\S++|[0-9][^\s0-9]*+[0-9][^\s0-9]*+[0-9][^\s0-9]*+[0-9]\S*+))", r"@|[0-9]\S*\x20?\(?[0-9]")
 CHUNK = 256
 
 
@@ -143,7 +149,8 @@ def revealed_spans(texts: DataFrame, least_instances: int, least_score: float, r
     likely = texts.where(F.col("text").rlike(IDENTIFIER_LIKE.guard)).select(F.xxhash64("text").alias("row"), "text").groupBy("row").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"))
     marked = base_spans(with_matches(likely, {"other": IDENTIFIER_LIKE}))
-    others = F.filter("other", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
+    # A number can end before the fourth digit in sight, where that one belongs to a word.
+    others = F.filter("other", lambda o: o["hit"].rlike("@|(?:[0-9][^0-9]*+){4}") & ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     strings = staged(marked.select("row", "copies", F.explode(F.concat("base", others)).alias("m")).select(
         "row", "copies", "m.*").where("before != ''"), "identifier-like")
 
