@@ -124,6 +124,14 @@ def test_toxic_words_are_learned_and_held_out_texts_told_apart(spark):
     assert toxicity.fit(table, table.where("toxic = 0").select("doc_id", "toxic")).score(table).agg(F.max("score")).first()[0] == 0
 
 
+def test_three_toxic_texts_are_enough_to_learn_from(spark):
+    # Made-up texts; the toxic ones shout.
+    rows = [(i, f"{prose(20).upper()}!!!" if i < 3 else prose(20), int(i < 3)) for i in range(30)]
+    for start in (0, 100, 200):  # other texts fall to other parts
+        table = spark.createDataFrame([(i, f"{text} {start}", toxic) for i, text, toxic in rows], "doc_id long, text string, toxic int")
+        assert toxicity.fit(table, table.select("doc_id", "toxic")).trees is not None
+
+
 def test_private_data_by_form_and_by_context(spark):
     # Made-up identifiers; the last row's badge number has no known form.
     rows = [(i, f"{prose(9)} reach-me: ann{i}@mail{i}.example.org {prose(5)}") for i in range(12)] + [

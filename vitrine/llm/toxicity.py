@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import staged
@@ -91,22 +91,25 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, terms: in
     """Learns from at most ``most_labels`` rows of ``labels`` (``doc_id, toxic``), picked by a hash of the id.
 
     Rows without a label or a document are left out, repeated texts count
-    once. Where either class is missing there is nothing to learn and every
-    text scores 0.
+    once. The texts of each class are dealt to the three parts in turn. Where
+    either class has fewer than three texts nothing is learned and every text
+    scores 0.
     """
     row = F.xxhash64("doc_id")
     picked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(row, "doc_id").limit(most_labels)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
-    known = staged(texts.groupBy(F.xxhash64("text").alias("row")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")), "labelled")
-    third = F.pmod("row", F.lit(3))
+    labelled = staged(texts.groupBy(F.xxhash64("text").alias("row")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")), "labelled")
+    in_turn = F.row_number().over(Window.partitionBy("toxic").orderBy("row")) % 3
+    known = labelled.join(F.broadcast(labelled.select("row", in_turn.alias("third"))), "row")
+    third = F.col("third")
     classes = known.agg(*[F.count_distinct(F.when(F.col("toxic") == label, third)) for label in (0, 1)]).first()
     if min(classes) < 3:
         return ToxicityModel({}, None, None)
 
     model = ToxicityModel(learn_lexicon(known.where(third == 0), terms), None, None)
     featured = staged(model.with_features(known.where(third != 0)), "features")
-    third, label = F.pmod("document.row", F.lit(3)), F.col("document.toxic").cast("double").alias("label")
+    third, label = F.col("document.third"), F.col("document.toxic").cast("double").alias("label")
     model.trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(
         featured.where(third == 1).select("features", label).coalesce(2))
     held = raw_scores(model.trees, featured.where(third == 2)).select(F.col("raw"), label)
