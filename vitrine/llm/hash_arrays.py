@@ -4,15 +4,14 @@ A table maps unsigned 64-bit keys to one or more counts and is dealt into
 shards by its keys. Tasks send sorted, packed blocks of a shard instead of
 single rows; the task that gathers a shard adds them up and writes one file.
 Workers of one machine that map a file share its pages, so a table may be much
-larger than a worker's own memory.
+larger than a worker's own memory. Where the shared folder is remote, Spark
+brings each file to every executor once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,12 +20,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A packed block of one shard of a table, or, in ``path``, the file that holds all of it.
 SCHEMA = "name string, shard long, keys binary, counts binary, path string, rows long, kind string"
 ARROW_SCHEMA = pa.schema([("name", pa.string()), ("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
                           ("path", pa.string()), ("rows", pa.int64()), ("kind", pa.string())])
 
+# Input that one shard answers for; its task holds a few times as much.
+BYTES_PER_SHARD = 64 << 20
+
 
 class Shard(NamedTuple):
     shard: int
@@ -35,6 +40,17 @@ class Shard(NamedTuple):
     kind: str
 
 
+def shard_count(texts: DataFrame) -> int:
+    """How many shards the keys of a corpus need: one per shuffle partition, and more where the column ``text`` is large."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_SHARD))
+
+
+def together(df: DataFrame, shards: int) -> DataFrame:
+    """All blocks of a shard in one task, one shard after another."""
+    return df.repartition(shards, "name", "shard").sortWithinPartitions("name", "shard")
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each key; both halves of a key count, so that pairs with a common word spread."""
     mixed = (keys >> np.uint64(32)) * np.uint64(0x9E3779B1) + (keys & np.uint64(0xFFFFFFFF))
@@ -90,7 +106,11 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.n
 
 
 def location(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", uri)))
+
+
+def is_remote(path: str) -> bool:
+    return "://" in path and not path.startswith("file:")
 
 
 def write_shard(folder: str, name: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -106,6 +126,15 @@ def write_shard(folder: str, name: str, shard: int, keys: np.ndarray, counts: np
         [{"name": name, "shard": shard, "path": path, "rows": len(keys), "kind": kind}], schema=ARROW_SCHEMA)
 
 
+def shard_files(spark: SparkSession, rows: list, name: str) -> tuple[Shard, ...]:
+    """The files among ``rows`` that hold the table ``name``, ready for the workers to map."""
+    files = tuple(sorted(Shard(row.shard, row.path, row.rows, row.kind) for row in rows if row.name == name and row.path))
+    for file in files:
+        if is_remote(file.path):
+            spark.sparkContext.addFile(file.path)
+    return files
+
+
 class HashArrays:
     """The shards of one table, each mapped when first asked for."""
 
@@ -117,15 +146,8 @@ class HashArrays:
     def open(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self.mapped:
             file = self.files[shard]
-            system, path = location(file.path)
-            if isinstance(system, fs.LocalFileSystem):
-                data = np.memmap(path, np.uint8, "r")
-            else:
-                # A remote file is fetched once; its nameless copy vanishes with the worker.
-                with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
-                    shutil.copyfileobj(source, copy)
-                    copy.flush()
-                    data = np.memmap(copy, np.uint8, "r")
+            path = SparkFiles.get(os.path.basename(file.path)) if is_remote(file.path) else location(file.path)[1]
+            data = np.memmap(path, np.uint8, "r")
             self.mapped[shard] = data[:8 * file.rows].view(np.uint64), data[8 * file.rows:].view(file.kind).reshape(-1, self.width)
         return self.mapped[shard]
 

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, fingerprints, language_model, near_duplicates, private_data, repeated_text, toxicity, urls
+from . import (bpe, decontamination, fill_in_middle, fingerprints, language_model, near_duplicates, phrases, private_data, quality,
+               repeated_text, toxicity, urls)
 from .tables import fold, staged, table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Texts that score at least this count as toxic.
 TOXIC_FROM = 0.3
+# Texts that score at least this are good enough to keep.
+GOOD_FROM = 0.7
 
 
 def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
@@ -87,3 +90,21 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur again."""
     return repeated_text.removal_digests(table(spark, folder, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between lines into a fill-in-the-middle example, and restored from it."""
+    return fill_in_middle.infilling_digests(table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned without the held-out quarter of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    scored = quality.fit(docs, labels.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together most, by language."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from .hash_arrays import ARROW_SCHEMA, SCHEMA, Shard, blocks, gathered, worker_arrays, write_shard
+from .hash_arrays import ARROW_SCHEMA, SCHEMA, Shard, blocks, gathered, shard_count, shard_files, together, worker_arrays, write_shard
 from .tables import staged
 
 END = b"\n"  # no word contains white space
@@ -118,15 +118,6 @@ class Length:
     discounts: tuple[float, float, float]
 
 
-def file_tuples(rows: list, name: str) -> tuple[Shard, ...]:
-    return tuple(sorted(Shard(row.shard, row.path, row.rows, row.kind) for row in rows if row.name == name))
-
-
-def together(df: DataFrame, shards: int) -> DataFrame:
-    """All blocks of a shard in one task, one shard after another."""
-    return df.repartition(shards, "name", "shard").sortWithinPartitions("name", "shard")
-
-
 def count_words(texts: DataFrame, shards: int) -> Words:
     folder = fresh_dir(texts.sparkSession, "llm-words")
 
@@ -141,7 +132,7 @@ def count_words(texts: DataFrame, shards: int) -> Words:
 
     rows = together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write, SCHEMA).collect()  # two short rows a shard
     total = {name: sum(row.rows for row in rows if row.name == name) for name in ("words", "tokens")}
-    return Words(file_tuples(rows, "words"), shards, total["tokens"], total["words"])
+    return Words(shard_files(texts.sparkSession, rows, "words"), shards, total["tokens"], total["words"])
 
 
 def count_sequences(texts: DataFrame, words: Words, order: int) -> tuple[Length, ...]:
@@ -178,7 +169,10 @@ def count_sequences(texts: DataFrame, words: Words, order: int) -> tuple[Length,
         share = seen[0] / (seen[0] + 2 * seen[1])
         return tuple(min(n, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
 
-    return tuple(Length(file_tuples(rows, f"sequences-{n}"), file_tuples(rows, f"contexts-{n}"), discounts(n)) for n in range(1, order + 1))
+    def files(name: str) -> tuple[Shard, ...]:
+        return shard_files(texts.sparkSession, rows, name)
+
+    return tuple(Length(files(f"sequences-{n}"), files(f"contexts-{n}"), discounts(n)) for n in range(1, order + 1))
 
 
 def log10_probabilities(words: Words, lengths: tuple[Length, ...], ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -207,7 +201,7 @@ def score(docs: DataFrame, training: DataFrame, order: int = 3) -> DataFrame:
     seen in training. Both tables have ``doc_id, text``; null texts count as
     empty, which leaves the end token. Repeated rows count and stay.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shard_count(training)
     words = count_words(training.select("text"), shards)
     lengths = count_sequences(training.select("text"), words, order)
 

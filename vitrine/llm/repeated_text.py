@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from .hash_arrays import SCHEMA, Shard, blocks, gathered, worker_arrays, write_shard
+from .hash_arrays import SCHEMA, Shard, blocks, gathered, shard_count, shard_files, together, worker_arrays, write_shard
 
 # Long enough that pieces hardly ever recur by chance.
 ANCHOR_BYTES = 64
@@ -185,14 +185,13 @@ def count_repeats(texts: DataFrame, repeats: Repeats, names: tuple[str, ...]) ->
             if (again := counts[:, 0] > 1).any():
                 yield write_shard(folder, name, shard, distinct[again], counts[again])
 
-    counted = texts.mapInArrow(count, SCHEMA).repartition(shards, "name", "shard").sortWithinPartitions("name", "shard")
-    rows = counted.mapInArrow(write, SCHEMA).collect()  # one short row a shard
-    return {name: tuple(sorted(Shard(row.shard, row.path, row.rows, row.kind) for row in rows if row.name == name)) for name in names}
+    rows = together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write, SCHEMA).collect()  # one short row a shard
+    return {name: shard_files(texts.sparkSession, rows, name) for name in names}
 
 
 def find_repeats(docs: DataFrame, length: int = 200) -> Repeats:
     """All strings of ``length`` bytes that start at two places or more of the texts in ``docs``."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shard_count(docs)
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     by_run = Repeats(length, shards, **count_repeats(texts, Repeats(length, shards), ("anchors", "contents")))
     return Repeats(length, shards, by_run.anchors, by_run.contents, **count_repeats(texts, by_run, ("strings",)))
