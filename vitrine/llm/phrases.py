@@ -34,8 +34,9 @@ from .tables import staged
 PIECE_ENDS, MARK = b".,;:!?\n\v\f\r", b"\xff"
 PIECES = bytes.maketrans(PIECE_ENDS, MARK * len(PIECE_ENDS))
 UNKNOWN = "und"
-WORDS_AT_ONCE = 1 << 20
-REMEMBERED_WORDS = 300_000
+WORDS_AT_ONCE = 1 << 19
+# Distinct words, of all languages together, that a worker holds at a time.
+REMEMBERED_WORDS = 150_000
 ROWS_AT_ONCE = 256
 PHRASES_PER_TRIE = 1 << 20
 DIGITS = 4  # of 8 bits, in a word number
@@ -51,12 +52,13 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``lang, word, n`` over ``texts`` (``lang, text``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> pa.RecordBatch:
-            rows = [(lang, word, n) for lang, own in counts.items() for word, n in own.items() if word != MARK]
+            for own in counts.values():
+                own.pop(MARK, None)
+            langs = pa.array([lang for lang, own in counts.items() for _ in own], pa.string())
+            words = pa.array([word for own in counts.values() for word in own], pa.binary()).cast(pa.string())
+            times = pa.array([n for own in counts.values() for n in own.values()], pa.int64())
             counts.clear()
-            columns = [[row[k] for row in rows] for k in range(3)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.binary()).cast(pa.string()), pa.array(columns[2], pa.int64())],
-                names=["lang", "word", "n"])
+            return pa.RecordBatch.from_arrays([langs, words, times], names=["lang", "word", "n"])
 
         counts: dict[str, Counter] = {}
         for batch in batches:
@@ -135,10 +137,10 @@ def as_numbers(texts: DataFrame, numbers: Numbers) -> DataFrame:
                 rows: dict[str, list[list[bytes]]] = {}
                 for lang, text in zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns)):
                     rows.setdefault(lang, []).append(words_of(text) + [MARK])
+                if sum(map(len, known.values())) > REMEMBERED_WORDS:
+                    known.clear()
                 for lang, listed in rows.items():
                     own = known.setdefault(lang, {})
-                    if len(own) > REMEMBERED_WORDS:
-                        own.clear()
                     new = list(set().union(*listed).difference(own))
                     own.update(zip(new, numbers.look_up(lang, new).tolist()))
                     own[MARK] = 0
