@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,7 +50,7 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
 
 def test_links_inside_a_posting_miss_nothing():
     values = [rng.getrandbits(16) for _ in range(300)]
-    links = near_duplicates.posting_links(enumerate(values), list(range(16)), 1)
+    links = near_duplicates.posting_links(np.arange(300), np.array(values), list(range(16)), 1).tolist()
     assert all((values[a] ^ values[b]).bit_count() <= 2 for a, b in links)
     reached = {frozenset(link) for link in links}
     for a, b in ((a, b) for a in range(300) for b in range(a) if (values[a] ^ values[b]).bit_count() <= 2):
@@ -79,6 +80,28 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(docs, texts):
     assert placed.starts[0] == 0 and placed.ends[-1] == len(text) and all(a < b for a, b in zip(placed.starts, placed.ends))
 
 
+def test_fingerprints_follow_their_rule():
+    import xxhash
+
+    for text in ("", "One two", "a b\x0bc\td a b c", "É x é\u00a0y z", prose(300)):
+        lowered = "".join(c.lower() if c < "\x80" else c for c in text)
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.fingerprint(text.encode(), 3) & (1 << 64) - 1 == expected
+
+
+def test_texts_that_share_an_id_stay_unless_they_are_near_copies(spark):
+    text, other = prose(200), prose(200)
+    near = next(changed for word in text.split() if (
+        near_duplicates.fingerprint((changed := text.replace(word, "x", 1)).encode(), 3)
+        ^ near_duplicates.fingerprint(text.encode(), 3)).bit_count() in (1, 2))
+    docs = spark.createDataFrame([(1, text), (1, other), (1, near), (1, text), (2, other)], "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert len(kept) == 2 and {row.doc_id for row in kept} == {1} and other in {row.text for row in kept}
+
+
 def test_edited_passages_are_found_and_distances_are_exact(spark):
     def distance(pattern, text):
         row = [0] * (len(text) + 1)
@@ -93,13 +116,15 @@ def test_edited_passages_are_found_and_distances_are_exact(spark):
         assert decontamination.closest(pattern, text)[0] == distance(pattern, text)
     passage = prose(40)
     edited = passage[:60] + "#" + passage[61:120] + passage[122:]
-    items = spark.createDataFrame([(1, passage), (2, None), (3, "short"), (1, passage)], "item_id long, text string")
-    rows = [(1, f"é {prose(20)} {edited.upper()} {prose(9)}"), (2, prose(90)), (3, None), (4, ""), (5, passage[:100])]
+    items = spark.createDataFrame([(1, passage), (2, None), (3, "Çok short!"), (4, ""), (1, passage)], "item_id long, text string")
+    rows = [(1, f"é {prose(20)} {edited.upper()} {prose(9)}"), (2, prose(90)), (3, None), (4, ""), (5, passage[:100]), (6, "a çok Short!"),
+            (7, "açok short!"), (8, "çok short!é")]
     checked = spark.createDataFrame(rows, "doc_id long, text string")
-    found = decontamination.contaminated(checked, items).collect()
-    assert [(row.doc_id, row.item_id, row.edits) for row in found] == [(1, 1, 3)]
+    found = decontamination.contaminated(checked, items).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.item_id, row.edits) for row in found] == [(1, 1, 3), (6, 3, 0)]
+    assert rows[5][1][found[1].start:found[1].end] == "çok Short!"
     assert rows[0][1][found[0].start:found[0].end] == edited.upper()
-    assert sorted(row.doc_id for row in decontamination.without_passages(checked, items).collect()) == [2, 3, 4, 5]
+    assert sorted(row.doc_id for row in decontamination.without_passages(checked, items).collect()) == [2, 3, 4, 5, 7, 8]
 
 
 def test_passages_are_found_in_any_case(spark):
@@ -146,6 +171,14 @@ def test_private_data_by_form_and_by_context(spark):
     assert clean[0].text == "a [IP] b 10.0.0.256 c [CARD] d 4111 1111 1111 1112 e [PHONE]." and clean[1].text is None
 
 
+def test_announcing_words_may_be_long(spark):
+    word = "reach-me-" * 12 + ":"
+    rows = [(i, f"{prose(9)} {word} ann{i}@mail{i}.example.org {prose(5)}") for i in range(12)] + [(24, f"{prose(40)} {word}  \nann#0042-17")]
+    found = private_data.span_digests(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 24").first()
+    at = rows[-1][1].index("ann#")
+    assert found.spans == f"email:{at}:{at + 11}"
+
+
 def test_numbers_in_groups_are_revealed_whole(spark):
     # Made-up phone numbers; only those with a plus sign have a known form.
     numbers = ["555 123 456", "0171 555 0199", "(0171) 555-0199", "0171.555.0199", "01715550199"]
@@ -167,7 +200,7 @@ def test_search_by_fingerprint_finds_light_edits_and_misses_nothing(spark):
     base = [rng.getrandbits(128) for _ in range(20)]
     values = {value ^ sum(1 << bit for bit in rng.sample(range(128), n)) for value in base for n in range(0, 24, 2)}
     prints = spark.createDataFrame([(f"{value:032x}",) for value in values], "fingerprint string")
-    for radius in (0, 3, 10, 15):
+    for radius in (0, 3, 10, 15, 24):
         found = fingerprints.within_radius(prints, prints, radius).collect()
         expected = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= radius}
         assert len(found) == len(expected) and set(map(tuple, found)) == expected

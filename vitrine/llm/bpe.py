@@ -28,7 +28,7 @@ from .tables import slices
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Characters of distinct pieces that a worker remembers before it starts anew.
-REMEMBERED_CHARACTERS = 8_000_000
+REMEMBERED_CHARACTERS = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

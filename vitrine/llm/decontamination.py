@@ -28,9 +28,12 @@ BLOCK_BYTES = 1 << 20
 
 
 class Item(NamedTuple):
+    """``whole`` items are too short to tell a passage by and count only where they stand as whole words."""
+
     item_id: int
     text: str
     edits: int
+    whole: bool
 
 
 def folded(text: str) -> str:
@@ -38,6 +41,11 @@ def folded(text: str) -> str:
     return text.casefold().encode().translate(SPACED).decode("latin-1")
 
 
+def in_word(character: str) -> bool:
+    """Whether a character of a folded text belongs to a word; bytes of other than ASCII characters do."""
+    return character.isalnum() or character > "\x7f"
+
+
 def closest(pattern: str, text: str) -> tuple[int, int]:
     """The fewest edits between ``pattern`` and any part of ``text``, and where the first such part ends."""
     places: dict[str, int] = {}
@@ -84,6 +92,11 @@ class Finder:
         for last, (length, places) in self.pieces.iter(searched):
             for number, offset in places:
                 item = self.items[number]
+                if item.whole:
+                    start, end = last + 1 - length, last + 1
+                    if number not in best and not any(map(in_word, searched[max(0, start - 1):start] + searched[end:end + 1])):
+                        best[number] = (0, start, end)
+                    continue
                 # Hits that place the item within a few bytes of each other share one check.
                 step = item.edits + 1
                 place = (last + 1 - length - offset) // step
@@ -111,12 +124,13 @@ def item_blocks(items: DataFrame, edit_rate: float, least_bytes: int) -> Iterato
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         text = folded(text or "").strip(" ")
-        if len(text) < least_bytes:
+        if not text:
             continue
         if block and size + len(text) > BLOCK_BYTES:
             yield tuple(block)
             block, size = [], 0
-        block.append(Item(item_id, text, int(len(text) * edit_rate)))
+        whole = len(text) < least_bytes
+        block.append(Item(item_id, text, 0 if whole else int(len(text) * edit_rate), whole))
         size += len(text)
     if block:
         yield tuple(block)
@@ -125,10 +139,10 @@ def item_blocks(items: DataFrame, edit_rate: float, least_bytes: int) -> Iterato
 def passages(items: DataFrame, edit_rate: float = 0.05, least_bytes: int = 25) -> Column:
     """A column over ``text``: the items that it contains, with at most ``edit_rate`` edits per byte.
 
-    ``items`` has ``item_id, text``. Items of fewer than ``least_bytes``, null
-    ones included, don't identify a passage and are never found. Null and
-    empty texts contain none. Each item is reported once per text, where it
-    fits best.
+    ``items`` has ``item_id, text``. Items of fewer than ``least_bytes`` are
+    found without edits and as whole words only; null and empty ones never are.
+    Null and empty texts contain none. Each item is reported once per text,
+    where it fits best.
     """
     spark = items.sparkSession
 

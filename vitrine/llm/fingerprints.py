@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -106,6 +107,16 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
              "near_edited double, near_next double")
 
 
+def blocks_per_half(prints: int, radius: int) -> int:
+    """Into how many blocks to cut 64 bits so that a query takes the fewest look-ups and comparisons."""
+    def effort(per_half: int) -> float:
+        width = 64 // per_half
+        lookups = 2 * per_half * sum(math.comb(width + (64 % per_half > 0), n) for n in range(radius // (2 * per_half) + 1))
+        return lookups * (1 + prints / 2**width)
+
+    return min(range(2, 17), key=effort)
+
+
 def within_radius(prints: DataFrame, queries: DataFrame, radius: int = 15) -> DataFrame:
     """``query, found, bits``: the fingerprints of ``prints`` within ``radius`` bits of each of ``queries``.
 
@@ -113,13 +124,15 @@ def within_radius(prints: DataFrame, queries: DataFrame, radius: int = 15) -> Da
     word in a text of 50 to 100 words moves its fingerprint by up to 15 bits in
     95 % of cases, in longer texts by less; unrelated texts differ in over 35.
 
-    Cut into over radius / 2 blocks, two such fingerprints differ in at most
-    one bit of one block at least. There is one table per block, keyed by it,
-    and each query looks its block up as it is and with each bit flipped. Only
-    rows that meet in a table are compared. No pair is missed and none is
-    listed twice.
+    Cut into n blocks, two such fingerprints differ in at most radius / n bits
+    of one block at least. There is one table per block, keyed by it, and each
+    query looks its block up as it is and with so many bits flipped. Only rows
+    that meet in a table are compared. No pair is missed and none is listed
+    twice. The more fingerprints there are, the wider the blocks
+    (:func:`blocks_per_half`), so that a look-up keeps meeting few of them.
     """
-    per_half = radius // 4 + 1
+    per_half = blocks_per_half(prints.count(), radius)
+    flipped = radius // (2 * per_half)
     cuts = [64 * k // per_half for k in range(per_half + 1)]
     widest = -(-64 // per_half)
 
@@ -135,10 +148,11 @@ def within_radius(prints: DataFrame, queries: DataFrame, radius: int = 15) -> Da
     def written(name: str) -> Column:
         return F.lower(F.concat(*[F.lpad(F.hex(f"{name}_{k}"), 16, "0") for k in (0, 1)])).alias(name)
 
-    flips = F.array(F.lit(0).cast("long"), *[F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(widest)])
+    changes = [sum(1 << bit for bit in bits) for n in range(flipped + 1) for bits in combinations(range(widest), n)]
+    flips = F.lit(np.array(changes, np.uint64).view(np.int64))
     asked = tables(queries, "query").withColumn("block", F.explode(F.transform(flips, lambda flip: F.col("block").bitwiseXOR(flip))))
     differing = [F.col(f"query_{k}").bitwiseXOR(F.col(f"found_{k}")) for k in (0, 1)]
     bits = F.bit_count(differing[0]) + F.bit_count(differing[1])
-    first_shared = F.coalesce(*[F.when(F.bit_count(block) <= 1, F.lit(k)) for k, block in enumerate(blocks(differing))])
+    first_shared = F.coalesce(*[F.when(F.bit_count(block) <= flipped, F.lit(k)) for k, block in enumerate(blocks(differing))])
     met = asked.join(tables(prints, "found"), ["table", "block"])
     return met.where((bits <= radius) & (F.col("table") == first_shared)).select(written("query"), written("found"), bits.alias("bits"))

@@ -30,7 +30,9 @@ ARROW_SCHEMA = pa.schema([("name", pa.string()), ("shard", pa.int64()), ("keys",
                           ("path", pa.string()), ("rows", pa.int64()), ("kind", pa.string())])
 
 # Input that one shard answers for; its task holds a few times as much.
-BYTES_PER_SHARD = 64 << 20
+BYTES_PER_SHARD = 16 << 20
+# Rows that a task gathers before it adds them up for the first time.
+ADD_UP_FROM = 1 << 19
 
 
 class Shard(NamedTuple):
@@ -92,15 +94,19 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.n
     def whole() -> tuple[str, int, np.ndarray, np.ndarray]:
         return *at, *added_up(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
 
-    at, held = None, []
+    at, held, distinct, size = None, [], 0, 0
     for batch in batches:
         for row in batch.to_pylist():
             if held and at != (row["name"], row["shard"]):
                 yield whole()
-                held = []
+                held, distinct, size = [], 0, 0
             at = row["name"], row["shard"]
             keys = np.cumsum(from_planes(row["keys"]).view(np.uint64), dtype=np.uint64)
             held.append((keys, from_planes(row["counts"]).reshape(len(keys), -1)))
+            size += len(keys)
+            if size > 2 * distinct + ADD_UP_FROM:
+                held = [whole()[2:]]
+                distinct = size = len(held[0][0])
     if held:
         yield whole()
 

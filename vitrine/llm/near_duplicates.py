@@ -14,7 +14,7 @@ equal. Fingerprints that meet in such a value link to the first that did.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -50,26 +50,34 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (64 bits as a signed long) for every row; a null text counts as empty."""
+    """``doc_id, row, fingerprint`` for every row; ``row`` is a hash of the text, the fingerprint 64 bits as a signed long.
+
+    A null text counts as empty.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py().encode(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
+            found = [fingerprint(text.as_py().encode(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.int64())], names=["doc_id", "row", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("row"), text.alias("text")).mapInArrow(
+        run, "doc_id long, row long, fingerprint long")
 
 
-def posting_links(members: Iterable[tuple[int, int]], free_bits: list[int], flips: int) -> set[tuple[int, int]]:
-    """Links between the nodes of a posting whose fingerprints are within ``2 * flips`` bits.
+def posting_links(nodes: np.ndarray, values: np.ndarray, free_bits: list[int], flips: int) -> np.ndarray:
+    """Rows ``a, b`` that link the nodes of a posting whose fingerprints are within ``2 * flips`` bits.
 
-    ``members`` are (node, fingerprint) pairs that can differ in ``free_bits``
-    only. The links connect whatever is connected by all such pairs.
+    The fingerprints ``values`` can differ in ``free_bits`` only. The links
+    connect whatever is connected by all such pairs.
     """
-    changes = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(free_bits, n)]
-    first: dict[int, int] = {}
-    return {(node, met) for node, value in sorted(members) for change in changes
-            if (met := first.setdefault((value & (1 << 64) - 1) ^ change, node)) != node}
+    order = np.argsort(nodes)
+    nodes, values = nodes[order], values[order]
+    changes = np.array([sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(free_bits, n)], np.uint64)
+    # The first node of all that reach a value is the smallest.
+    _, first, group = np.unique((values.view(np.uint64)[:, None] ^ changes).reshape(-1), return_index=True, return_inverse=True)
+    met = first[group].reshape(len(nodes), -1) // len(changes)
+    a, way = np.nonzero(met != np.arange(len(nodes))[:, None])
+    return np.unique(np.stack([nodes[a], nodes[met[a, way]]], axis=1), axis=0)
 
 
 def linked(nodes: DataFrame, max_bits: int) -> DataFrame:
@@ -87,16 +95,24 @@ def linked(nodes: DataFrame, max_bits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links: set[tuple[int, int]] = set()
             for choice, members in zip(batch.column(0).to_pylist(), batch.column(1)):
                 free = [8 * position + bit for position in left_out[choice] for bit in range(8)]
-                pairs = zip(members.values.field(0).to_pylist(), members.values.field(1).to_pylist())
-                links |= posting_links(pairs, free, max_bits // 2)
-            yield pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+                links = posting_links(*(members.values.field(k).to_numpy() for k in (0, 1)), free, max_bits // 2)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, side]) for side in (0, 1)], names=["a", "b"])
 
     return met.where(F.size("members") > 1).select("choice", "members").mapInArrow(run, "a long, b long")
 
 
+def grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, component``: the group of each fingerprint in ``marked``, named by one of its fingerprints."""
+    if max_bits % 2:
+        raise ValueError("max_bits must be even")
+    distinct = staged(marked.select("fingerprint").distinct(), "distinct-fingerprints")
+    groups = components(linked(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -106,16 +122,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     without a doc_id take part and reach others, but never name a component;
     one that reaches no doc_id has a null component. Repeated rows stay.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
     marked = staged(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    # Fingerprints stand for themselves in the graph; a group takes the smallest doc_id of its fingerprints.
-    nodes = distinct.select(F.col("fingerprint").alias("node"), "fingerprint")
-    groups = components(linked(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    groups = staged(smallest.join(grouped(marked, max_bits), "fingerprint"), "groups")
+    named = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = groups.join(named, "component").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -125,12 +136,15 @@ def fingerprint_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one that names the group.
+    """``docs`` with one row of each near-duplicate group: that with the smallest doc_id.
 
-    Repeated rows of that document are reduced to one. Rows without a doc_id
-    can't be told apart by it and all stay.
+    Of different texts with that id, one stays; texts that share an id but are
+    in different groups all stay. Rows without a doc_id can't be told apart by
+    it and stay too.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    marked = staged(fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words), "fingerprints")
+    first = marked.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    kept = first.join(grouped(marked, max_bits), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    row = F.xxhash64(F.coalesce("text", F.lit("")))
+    chosen = docs.withColumn("_row", row).join(kept.select("first.doc_id", F.col("first.row").alias("_row")), ["doc_id", "_row"], "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_row"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

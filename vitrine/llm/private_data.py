@@ -70,9 +70,9 @@ def with_matches(docs: DataFrame, forms: dict[str, Form]) -> DataFrame:
 
         def part(text: Column) -> Column:
             hit = F.regexp_extract(text, pattern, 0)
-            near = F.right(F.substr(text, F.lit(1), F.length(text) - F.length(hit)), F.lit(80))
-            return F.struct(F.length(text).cast("long").alias("width"), hit.alias("hit"),
-                            F.lower(F.regexp_extract(near, r"(\S+)\s+$", 1)).alias("before"))
+            backwards = F.reverse(F.substr(text, F.lit(1), F.length(text) - F.length(hit)))
+            word = F.reverse(F.regexp_extract(backwards, r"^\s++(\S++)", 1))
+            return F.struct(F.length(text).cast("long").alias("width"), hit.alias("hit"), F.lower(word).alias("before"))
 
         guarded = F.when(F.col("text").rlike(forms[kind].guard), F.transform(found, part))
         return guarded.alias(f"{kind}_parts")
