@@ -112,6 +112,8 @@ def crawl(spark, visited=(), run_id=None, page_rows=None, **tables):
         "stored_products": spark.createDataFrame([], TABLES["stored_products"]),
         "product_exports": spark.createDataFrame([], TABLES["product_exports"]),
         "visited_urls": spark.createDataFrame(list(visited), TABLES["visited_urls"]),
+        "late_pages": spark.createDataFrame([], TABLES["late_pages"]),
+        "backup_exports": spark.createDataFrame([], TABLES["backup_exports"]),
     }
     frames |= {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in tables.items()}
     return Crawl(spark, frames, run_id=run_id)

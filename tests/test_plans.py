@@ -3,8 +3,10 @@
 import pytest
 
 from vitrine import jobs
+from vitrine.operators import catalog, fields, links, snapshots
 from vitrine.operators.links import with_shop
-from vitrine.plans.broadcast import bounded, fits
+from vitrine.plans.broadcast import bounded, fits, sifted
+from vitrine.sinks import store as sink
 from vitrine.sources.tables import Crawl
 
 
@@ -56,3 +58,36 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]
     assert "html" not in scan.split("ReadSchema:")[1]
     assert "PushedFilters: [IsNotNull(run_id)" in scan
+
+
+def test_bodies_that_can_be_ruled_out_are_not_shuffled(spark, sf0001, no_auto_broadcast, monkeypatch):
+    monkeypatch.setattr(snapshots, "fits", lambda df, rows: False)  # as with more snapshots than may be broadcast
+    c = Crawl.open(spark, sf0001)
+    links.snapshots(c)
+    for df in (fields.text_fields_a(c), catalog.catalog_union(c)):
+        lines = _plan(df).splitlines()
+        moved = [at for at, line in enumerate(lines) if "Exchange hashpartitioning(page_id" in line]
+        scans = [next(at for at in range(start, len(lines)) if "Scan parquet" in lines[at]) for start in moved]
+        below = ["\n".join(lines[start:end + 1]) for start, end in zip(moved, scans) if "html" in lines[end].split("ReadSchema")[-1]]
+        assert below and all("_bits" in part and "content-main" in part for part in below)
+
+
+def test_sifting_loses_no_chosen_row(spark):
+    df, chosen = spark.range(200_000).withColumnRenamed("id", "k"), spark.range(0, 200_000, 20).withColumnRenamed("id", "k")
+    left = sifted(df, chosen, "k")
+    assert left.join(chosen, "k", "left_semi").count() == 10_000
+    assert 10_000 <= left.count() < 40_000
+    assert sifted(df, chosen.limit(0), "k").count() == 0
+
+
+def test_reading_one_run_opens_only_its_partitions(spark, tmp_path):
+    def ledger(*runs):
+        return spark.createDataFrame([(f"u{run}", run, None) for run in runs], sink.LEDGER)
+
+    for rows, run in ((ledger(1, 2, 3), None), (ledger(2), 2), (ledger(2), 2)):
+        sink._write(rows, str(tmp_path / "ledger"), sink.LEDGER, "run_id", run_id=run)
+    one = sink.read_ledger(spark, str(tmp_path / "ledger")).where("run_id = 2")
+    scans = [line for line in _plan(one).splitlines() if "Scan parquet" in line]
+    filters = next(line for line in scans if "marked_at" in line).split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert "run_id" in filters and "dynamicpruning" in filters
+    assert [(r.url, r.run_id) for r in one.collect()] == [("u2", 2)]

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shop_pages import T0, crawl, pages
+from shop_pages import A_PRODUCT, T0, crawl, pages
 from vitrine.operators.catalog import product_ids
 from vitrine.operators.links import product_page_join
-from vitrine.streaming.pages import (ingest_pages, page_stream, publish_stream, read_ingested,
-                                     read_new_products, read_published, track_new_products)
+from vitrine.streaming.corrections import publish_corrected, published_messages, published_urls
+from vitrine.streaming.pages import ingest_pages, page_stream, read_ingested, read_new_products, track_new_products
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("run_id", pa.int64()), ("url", pa.string()),
                     ("fetched_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int32()),
@@ -60,18 +60,38 @@ def test_publish_replayed_batch_adds_nothing(spark, tmp_path):
     src.mkdir()
     c = crawl(spark)
     _drop(src, "a", pages())
-    publish_stream(c, page_stream(spark, str(src)), str(store), str(ck)).awaitTermination()
-    first = sorted(tuple(r) for r in read_published(spark, str(store)).collect())
+    publish_corrected(c, page_stream(spark, str(src)), str(store), str(ck)).awaitTermination()
+    first = sorted(tuple(r) for r in published_messages(spark, str(store)).collect())
     # forget that the last batch committed, so the restart runs it again under the same id
     commits = sorted((p for p in (ck / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     commits[-1].unlink()
     crc = ck / "commits" / f".{commits[-1].name}.crc"
     if crc.exists():
         crc.unlink()
-    publish_stream(c, page_stream(spark, str(src)), str(store), str(ck)).awaitTermination()
-    again = sorted(tuple(r) for r in read_published(spark, str(store)).collect())
+    publish_corrected(c, page_stream(spark, str(src)), str(store), str(ck)).awaitTermination()
+    again = sorted(tuple(r) for r in published_messages(spark, str(store)).collect())
     assert again == first
     want = sorted((r.url, r.root_ord, r.id) for r in product_ids(c).collect())
     assert [(u, o, v) for u, o, _, v in again] == want
-    ledger = spark.read.parquet(str(store / "ledger")).select("url").collect()
+    ledger = published_urls(spark, str(store)).collect()
     assert len(ledger) == len({r.url for r in ledger}) == len({u for u, _, _, _ in again})
+
+
+def test_an_earlier_fetch_in_a_later_batch_gives_what_one_batch_gives(spark, tmp_path):
+    hour, url = dt.timedelta(hours=1), "https://www.alpha.example/p/{}.html"
+    first = [(1, 2, url.format(1), T0, 200, A_PRODUCT), (2, 2, url.format(2), T0, 200, A_PRODUCT), (3, 2, url.format(3), T0, 200, "<html></html>")]
+    earlier = [(11, 2, url.format(1), T0 - hour, 200, "<html></html>"), (12, 2, url.format(2), T0 - hour, 200, A_PRODUCT + A_PRODUCT),
+               (13, 2, url.format(3), T0 - hour, 200, A_PRODUCT)]
+
+    def published(name, *arrivals):
+        src, store, ck = (tmp_path / f"{name}-{part}" for part in ("in", "store", "ck"))
+        src.mkdir()
+        for number, rows in enumerate(arrivals):
+            _drop(src, str(number), rows)
+            publish_corrected(crawl(spark), page_stream(spark, str(src)), str(store), str(ck)).awaitTermination()
+        return (sorted(map(tuple, published_messages(spark, str(store)).collect())),
+                sorted(map(tuple, published_urls(spark, str(store)).collect())))
+
+    together = published("together", first + earlier)
+    assert {message[0][-6] for message in together[0]} == {"2", "3"} and [row[0][-6] for row in together[1]] == ["2", "3"]
+    assert published("late", first, earlier) == together == published("in-order", earlier, first)

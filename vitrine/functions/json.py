@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def accept_repeated_keys() -> None:
+    """Have the active session keep the last value of a key that an object repeats, instead of refusing the object.
+
+    JSON allows such objects, and Spark reads this setting when it plans a query.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get(REPEATED_KEYS, None) != "true":
+        session.conf.set(REPEATED_KEYS, "true")
+
 
 def strict_json(text: Column) -> Column:
     """A variant holding ``text`` under key ``v``, NULL unless ``text`` is one JSON value.
@@ -12,8 +24,9 @@ def strict_json(text: Column) -> Column:
     ``try_parse_json`` ignores text after a value. So the text has to parse
     both as an object's value and as a list's element: whatever closes or
     continues one of them breaks the other. Single quotes, NaN and trailing
-    commas are already rejected.
+    commas are already rejected. Of a repeated key the last value counts.
     """
+    accept_repeated_keys()
     alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]"))).isNotNull()
     return F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}"))))
 

@@ -340,12 +340,11 @@ def stream_new_products(spark, folder):
 
 
 def stream_publish(spark, folder):
-    c = _c(spark, folder)
+    """Publish the products of new links as their pages arrive, and list the messages of those that hold."""
     base = fresh_dir(spark, "publish")
-    q = streams.publish_stream(c, _page_stream(spark, folder),
-                               f"{base}/store", f"{base}/_checkpoint")
-    q.awaitTermination()
-    return streams.read_published(spark, f"{base}/store")
+    corrections.publish_corrected(_c(spark, folder), _page_stream(spark, folder), f"{base}/store",
+                                  f"{base}/_checkpoint").awaitTermination()
+    return corrections.published_messages(spark, f"{base}/store")
 
 
 def stream_publish_late(spark, folder):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..plans.broadcast import bounded
 from ..schemas import COMPOSITION
 from ..sources.tables import Crawl
-from .fields import containers, currency_tokens, parsed_pages, product_fields
-from .links import (first_seen_links, locales, page_shops, product_page_join, unvisited_links,
+from .fields import containers, currency_tokens, may_hold_product, parsed_pages, product_fields
+from .links import (first_seen_links, locales, page_shops, product_page_join, shop_pages, unvisited_links,
                     with_shop)
 from .snapshots import with_bodies
 
@@ -62,7 +62,8 @@ def new_containers(c: Crawl, links: DataFrame | None = None, profile: str | None
     found = product_page_join(c, links).where("found")
     if profile is not None:
         found = found.join(page_shops(c).where(F.col("profile") == profile).select("shop"), "shop", "left_semi")
-    return containers_for(c, found, with_bodies(found.select("url", "page_id").distinct(), c.pages))
+    pages = shop_pages(c, profile).where(may_hold_product())
+    return containers_for(c, found, with_bodies(found.select("url", "page_id").distinct(), pages))
 
 
 def provenance_of(rows: DataFrame, c: Crawl) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.text import crawler_trim, lower_each, normalize, strip_white
 from ..profiles import IMAGE_MARKER_B, IMAGES_KEPT_B, PROFILE_A, PROFILE_B, SIZES_MARKER_B
 from ..sources.tables import Crawl
 from .elements import with_profile_elements
-from .links import shop_snapshots
+from .links import shop_pages, shop_snapshots
 
 A, B = PROFILE_A, PROFILE_B
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -169,12 +169,16 @@ def containers(parsed: DataFrame) -> DataFrame:
     return ex.withColumn("root_ord", F.col("root_ord").cast("int"))
 
 
+def may_hold_product() -> Column:
+    """False only for shop pages without a product container."""
+    html = F.col("html")
+    return F.when(F.col("profile") == "B", B.container.may_match(html)).otherwise(A.container.may_match(html))
+
+
 def parsed_pages(snaps: DataFrame) -> DataFrame:
     """Parse the shop page snapshots that may hold a product, computing the raw-body fields first."""
     is_b = F.col("profile") == "B"
-    html = F.col("html")
-    may = F.when(is_b, B.container.may_match(html)).otherwise(A.container.may_match(html))
-    pre = snaps.where(may).select(
+    pre = snaps.where(may_hold_product()).select(
         "shop", "profile", "domain", "url", "page_id", "html",
         F.when(is_b, script_images(F.col("html"))).alias("b_images"),
         F.when(is_b, script_sizes(F.col("html"))).alias("b_sizes"),
@@ -231,7 +235,7 @@ def product_fields(rows: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def shop_containers(c: Crawl, profile: str | None = None) -> DataFrame:
     """Containers of every shop-host snapshot, or of one layout's, with elements: the product roots."""
-    return containers(parsed_pages(shop_snapshots(c, profile)))
+    return containers(parsed_pages(shop_snapshots(c, shop_pages(c, profile).where(may_hold_product()))))
 
 
 # -- per-contract views ------------------------------------------------------------

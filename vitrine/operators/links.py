@@ -55,15 +55,18 @@ def snapshots(c: Crawl) -> DataFrame:
     return c.stage("snapshots", lambda: snapshot_keys(c.pages, *c.scope))
 
 
-def shop_snapshots(c: Crawl, profile: str | None = None) -> DataFrame:
-    """Snapshots with bodies of every page on a shop host: ``url, page_id, html, shop, profile, domain``.
+def shop_pages(c: Crawl, profile: str | None = None) -> DataFrame:
+    """All fetches of pages on a shop host with ``shop, profile, domain``, of one layout's shops or of all.
 
-    ``profile`` restricts them to the shops of one layout before bodies are fetched.
+    Shops are looked up where pages are read, so bodies of other hosts never move.
     """
-    snaps = with_shop(snapshots(c), c)
-    if profile is not None:
-        snaps = snaps.where(F.col("profile") == profile)
-    return with_bodies(snaps, c.pages)
+    pages = with_shop(c.pages, c)
+    return pages if profile is None else pages.where(F.col("profile") == profile)
+
+
+def shop_snapshots(c: Crawl, pages: DataFrame) -> DataFrame:
+    """Snapshots with bodies among ``pages``, some or all of :func:`shop_pages`."""
+    return with_bodies(snapshots(c).select("url", "page_id"), pages, "shop", "profile", "domain")
 
 
 def _href(n: Column) -> Column:
@@ -80,7 +83,7 @@ def _linkable(href: Column) -> Column:
 
 
 def _page_anchors(c: Crawl, profile: str | None) -> DataFrame:
-    snaps = shop_snapshots(c, profile).select("url", "page_id", "html", "shop", "domain", "profile")
+    snaps = shop_snapshots(c, shop_pages(c, profile)).select("url", "page_id", "html", "shop", "domain", "profile")
     parsed = with_elements(snaps, keep={"a"})
     anchors = F.filter("nodes", lambda n: (n["tag"] == "a") & F.map_contains_key(n["attrs"], F.lit("href")))
     return parsed.select(

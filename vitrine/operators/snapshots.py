@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.urls import host
-from ..plans.broadcast import bounded
+from ..plans.broadcast import DIMENSION_ROWS, bounded, fits, sifted
 
 
 def usable(pages: DataFrame) -> Column:
@@ -37,15 +37,23 @@ def snapshot_keys(pages: DataFrame, *scope: str) -> DataFrame:
     return best.select("url", "s.page_id", "s.run_id", "s.fetched_at")
 
 
-def with_bodies(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
+def with_bodies(snapshots: DataFrame, pages: DataFrame, *more: str, max_rows: int = DIMENSION_ROWS) -> DataFrame:
     """``snapshots`` (one row per ``page_id``) with the ``html`` of that fetch.
 
     Bodies are fetched by ``page_id``: it spreads a URL that holds a large
     share of all fetches, where a join or aggregation by URL would send all
-    its bodies to one task. Exact copies of a fetch collapse after the join.
+    its bodies to one task. Up to ``max_rows`` snapshots are broadcast, so no
+    body moves for the join; with more, most bodies of other fetches are
+    dropped where they are read. ``pages`` may be restricted already; ``more``
+    names further columns to take from it. Exact copies of a fetch collapse
+    after the join.
     """
-    bodies = pages.where(usable(pages)).select("page_id", "html")
-    return snapshots.join(bodies, "page_id").dropDuplicates(["page_id"])
+    bodies = pages.where(usable(pages)).select("page_id", "html", *more)
+    if fits(snapshots, max_rows):
+        joined = bodies.join(F.broadcast(snapshots), "page_id")
+    else:
+        joined = snapshots.join(sifted(bodies, snapshots, "page_id"), "page_id")
+    return joined.dropDuplicates(["page_id"])
 
 
 def _per_fetch(pages: DataFrame) -> DataFrame:

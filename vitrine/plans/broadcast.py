@@ -7,6 +7,10 @@ token or run, which have only a handful of values, so a shuffle join would
 send every row of one shop or run to one task. Broadcasting the small side
 avoids that shuffle altogether - but only where its size has been checked,
 since nothing promises that a dimension stays small.
+
+Where the chosen rows of a large table are too many to broadcast, a bitmap of
+their hashed keys is not: :func:`sifted` drops most other rows where they are
+read, before they are shuffled.
 """
 
 from __future__ import annotations
@@ -31,3 +35,26 @@ def bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
     skewed partitions adaptive execution splits at run time.
     """
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+# A bitmap holds 32,768 bits; so many of them are 16 MB.
+MOST_BITMAPS = 4096
+BITS_PER_KEY = 8
+
+
+def sifted(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` is not in ``chosen``; none that is gets lost.
+
+    With up to 17 million chosen keys, about one in nine of the other rows
+    stays, with more keys more of them, so an exact join has to follow.
+    """
+    bitmaps = min(MOST_BITMAPS, 1 + chosen.count() * BITS_PER_KEY // 32_768)
+
+    def place(rows: DataFrame) -> DataFrame:
+        hashed = F.pmod(F.xxhash64(key), F.lit(bitmaps * 32_768))
+        return rows.withColumn("_bitmap", F.floor(hashed / 32_768)).withColumn("_bit", F.pmod(hashed, F.lit(32_768)))
+
+    marked = place(chosen.select(key)).groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    octet = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", octet, F.pmod("_bit", F.lit(8)).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return place(df).join(F.broadcast(marked), "_bitmap").where(is_set).drop("_bitmap", "_bit", "_bits")

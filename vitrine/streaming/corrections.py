@@ -2,10 +2,11 @@
 
 A URL's page is its earliest usable fetch of all that have arrived. A
 micro-batch that brings an earlier one adds the URL's new page and that page's
-products; nothing written before is changed. Readers take each URL's current
-page and the products of it, which revises, adds and withdraws products in
-one step. Every write replaces its own batch's partition, so a replayed batch
-adds nothing.
+products, then the keys not sent before, then the URLs not marked before;
+nothing written before is changed. Readers take each URL's current page and
+what belongs to the products of it, which revises, adds and withdraws products
+in one step. So the result is the same however the fetches arrive. Every write
+replaces its own batch's partition, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from .pages import _batch_write
 CHOSEN = "url string, fetched_at timestamp, page_id bigint, batch_id bigint"
 PRODUCTS = PRODUCT + ", url string, root_ord int, page_id bigint, batch_id bigint"
 OUTBOX = "topic string, value string, run_id bigint, batch_id bigint"
+LEDGER = "url string, run_id bigint, batch_id bigint"
 
 
 def _paths(store_dir: str) -> dict[str, str]:
@@ -62,11 +64,24 @@ def published_keys(spark: SparkSession, store_dir: str) -> DataFrame:
     return rows.join(held, "value", "left_semi").select("topic", "value", "run_id")
 
 
+def published_messages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(url, root_ord, topic, value)``: the message of every product that the store holds."""
+    keys = published_keys(spark, store_dir).select("topic", "value")
+    return published_products(spark, store_dir).select("url", "root_ord", F.col("id").alias("value")).join(keys, "value").select(
+        "url", "root_ord", "topic", "value")
+
+
+def published_urls(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The ledger: one row per URL that the store holds a product of."""
+    rows = spark.read.schema(LEDGER).parquet(_paths(store_dir)["ledger"])
+    return rows.join(published_products(spark, store_dir).select("url"), "url", "left_semi").select("url", "run_id")
+
+
 def publish_corrected(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: str):
     """Publish the products of new links from ``stream``; returns the running query."""
     spark = c.spark
     paths = _paths(store_dir)
-    for name, schema in (("pages", CHOSEN), ("products", PRODUCTS), ("outbox", OUTBOX)):
+    for name, schema in (("pages", CHOSEN), ("products", PRODUCTS), ("outbox", OUTBOX), ("ledger", LEDGER)):
         _create(spark, paths[name], schema)
     links = unvisited_links(c)
     key_topic = topic(c.settings).scalar()
@@ -91,6 +106,8 @@ def publish_corrected(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: s
         sent = earlier("outbox", OUTBOX).select("value")
         keys = stored.select(key_topic.alias("topic"), F.col("id").alias("value"), "run_id").join(sent, "value", "left_anti")
         _batch_write(keys, paths["outbox"], batch_id)
+        marked = earlier("ledger", LEDGER).select("url")
+        _batch_write(stored.select("url", "run_id").distinct().join(marked, "url", "left_anti"), paths["ledger"], batch_id)
 
     return (fetches.join(links.select("url"), "url", "left_semi").writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint)

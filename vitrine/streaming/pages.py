@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.catalog import (as_records, containers_for, products_from)
 from ..operators.links import shops, unvisited_links
 from ..operators.snapshots import failed_fetch, usable
 from ..functions.urls import host
 from ..schemas import TABLES
-from ..sinks.store import store_paths
-from ..sources.settings import topic
 from ..sources.tables import Crawl
 
-HANDLED = "url string, batch_id bigint"
-PUBLISHED = "url string, root_ord int, topic string, value string, run_id bigint, batch_id bigint"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -100,45 +95,6 @@ def read_new_products(spark: SparkSession, out: str) -> DataFrame:
     return best.select("shop", "url", "s.page_id")
 
 
-def publish_stream(c: Crawl, stream: DataFrame, store_dir: str, checkpoint: str):
-    """Per micro-batch: store new products, then publish their keys, then mark their URLs.
-
-    A URL is handled once for ever, by its first usable page, even if that
-    page holds no product: a batch skips the URLs that earlier batches have
-    handled. All writes replace the batch's own partition, so a replayed batch
-    adds nothing.
-    """
-    spark = c.spark
-    paths = store_paths(store_dir)
-    links = unvisited_links(c)
-    key_topic = topic(c.settings).scalar()
-    handled = f"{store_dir}/handled"
-    spark.createDataFrame([], HANDLED).write.mode("append").partitionBy("batch_id").parquet(handled)
-    pages = stream.where(usable(stream)).select("url", "page_id", "fetched_at", "html")
-    joined = pages.join(links.select("url"), "url", "left_semi")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        earliest = df.groupBy("url").agg(
-            F.min_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("s"))
-        snaps = earliest.select("url", "s.page_id", "s.html")
-        earlier = spark.read.schema(HANDLED).parquet(handled).where(F.col("batch_id") != batch_id)
-        fresh = snaps.join(earlier.select("url"), "url", "left_anti")
-        found = links.join(fresh.select("url", "page_id"), "url", "inner")
-        flat_rows = products_from(c, containers_for(c, found, fresh)).persist()
-        try:
-            _batch_write(as_records(flat_rows), paths["products"], batch_id)
-            messages = flat_rows.select("url", "root_ord", key_topic.alias("topic"), F.col("id").alias("value"), "run_id")
-            _batch_write(messages, paths["outbox"], batch_id)
-            _batch_write(flat_rows.select("url", "run_id").distinct(), paths["ledger"], batch_id)
-            _batch_write(fresh.select("url"), handled, batch_id)
-        finally:
-            flat_rows.unpersist()
-
-    return (joined.writeStream.foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
 def run_progress(c: Crawl, stream: DataFrame, out: str, checkpoint: str):
     """Running fetch and failure counts per run and shop, each fetch counted once."""
     use_rocksdb(c.spark)
@@ -164,8 +120,3 @@ def read_progress(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out)
     return rows.select("run_id", "shop", F.col("fetches").cast("bigint"),
                        F.col("failures").cast("bigint"), "last_at")
-
-
-def read_published(spark: SparkSession, store_dir: str) -> DataFrame:
-    out = spark.read.schema(PUBLISHED).parquet(store_paths(store_dir)["outbox"])
-    return out.select("url", "root_ord", "topic", "value")
