@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import catalog, elements, fetch_plan as plan, fields, history, links, listings, menus, snapshots, store
-from .operators import versions
-from .plans import backfill, crawl
+from .operators import images, learned, matches, page_history, versions
+from .plans import backfill, crawl, dry_run
 from .session import fresh_dir
 from .sinks import delivery, merge
 from .sinks import exports as export_files
 from .sinks import store as sink
 from .sources import exports, settings
 from .sources.tables import Crawl
-from .streaming import corrections
+from .streaming import alarms, corrections
 from .streaming import pages as streams
 
 
@@ -222,6 +222,22 @@ def delisted_products(spark, folder):
     return history.delisted_products(_c(spark, folder))
 
 
+def catalog_history(spark, folder):
+    return page_history.catalog_history(_c(spark, folder))
+
+
+def settings_dry_run(spark, folder):
+    return dry_run.settings_dry_run(_c(spark, folder))
+
+
+def learned_fields(spark, folder):
+    return learned.learned_fields(_c(spark, folder))
+
+
+def shop_matches(spark, folder):
+    return matches.shop_matches(_c(spark, folder))
+
+
 # -- store, export and ledger -----------------------------------------------------------
 
 def normalize_text(spark, folder):
@@ -297,6 +313,10 @@ def product_upsert(spark, folder):
     return merge.upsert_view(merge.upsert_into_store(spark, path, c.exports))
 
 
+def cutout_list(spark, folder):
+    return images.cutout_list(_c(spark, folder).stored)
+
+
 def store_versions(spark, folder):
     return versions.store_versions(_c(spark, folder))
 
@@ -366,3 +386,13 @@ def stream_run_progress(spark, folder):
                              f"{base}/progress", f"{base}/_checkpoint")
     q.awaitTermination()
     return streams.read_progress(spark, f"{base}/progress")
+
+
+def shop_alarms(spark, folder):
+    """Watch the crawled pages, then go on with the late ones, and list the alarms over both."""
+    c = _c(spark, folder)
+    base = fresh_dir(spark, "shop-alarms")
+    for pattern in ("crawled_pages.parquet", "{crawled,late}_pages.parquet"):
+        pages = streams.page_stream(spark, folder, pattern)
+        alarms.watch(c, pages, f"{base}/fetches", f"{base}/_checkpoint").awaitTermination()
+    return alarms.read_alarms(c, f"{base}/fetches")

@@ -96,6 +96,10 @@ class Crawl:
         own = {"crawled_pages": pages.where(F.col("run_id").isNotNull())}
         return Crawl(self.spark, ChainMap(own, self._frames), materialize=self._materialize, per_run=True)
 
+    def replacing(self, **frames: DataFrame) -> "Crawl":
+        """The same inputs with other tables in place of the named ones; nothing derived is shared."""
+        return Crawl(self.spark, ChainMap(frames, self._frames), self._run_id, self._materialize, bool(self.scope))
+
     def table(self, name: str) -> DataFrame:
         return self._frames[name]
 
