@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from ..plans.broadcast import bounded
 from ..session import fresh_dir
-from .hash_arrays import (ARROW_SCHEMA, SCHEMA, Shard, blocks, from_planes, gathered, planes, shard_count, shard_files, together,
+from .hash_arrays import (ARROW_SCHEMA, SCHEMA, Shard, blocks, gathered, shard_count, shard_files, together,
                           worker_arrays, write_shard)
 from .language_model import sequence_keys
-from .tables import staged
+from .tables import slices, staged
 
 # Pieces of a text end at these characters, and no phrase crosses them. The byte that marks them is in no UTF-8 text.
 PIECE_ENDS, MARK = b".,;:!?\n\v\f\r", b"\xff"
@@ -128,40 +128,45 @@ def number_words(vocabulary: DataFrame, shards: int) -> tuple[Numbers, DataFrame
 
 
 def as_numbers(texts: DataFrame, numbers: Numbers) -> DataFrame:
-    """``numbers``: packed word numbers of many texts together, 0 where no phrase goes on."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[bytes, int]] = {}
-        held, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows: dict[str, list[list[bytes]]] = {}
-                for lang, text in zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns)):
-                    rows.setdefault(lang, []).append(words_of(text) + [MARK])
-                if sum(map(len, known.values())) > REMEMBERED_WORDS:
-                    known.clear()
-                for lang, listed in rows.items():
-                    own = known.setdefault(lang, {})
-                    new = list(set().union(*listed).difference(own))
-                    own.update(zip(new, numbers.look_up(lang, new).tolist()))
-                    own[MARK] = 0
-                    for words in listed:
-                        held.append(np.fromiter(map(own.__getitem__, words), np.int64, len(words)))
-                        size += len(words)
-                if size > WORDS_AT_ONCE:
-                    yield packed(held)
-                    held, size = [], 0
-        if held:
-            yield packed(held)
-
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        found = np.concatenate(held)
+    """``numbers``: the packed word numbers of each text, 0 where no phrase goes on."""
+    def packed(found: np.ndarray) -> bytes:
         useful = found > 0
         useful[1:] |= found[:-1] > 0  # of unknown words in a row, the first is enough
-        return pa.RecordBatch.from_arrays([pa.array([planes(found[useful])], pa.binary())], names=["numbers"])
+        return found[useful].astype("<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, dict[bytes, int]] = {}
+        for batch in slices(batches, ROWS_AT_ONCE):
+            rows: dict[str, list[list[bytes]]] = {}
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+                rows.setdefault(lang, []).append(words_of(text) + [MARK])
+            if sum(map(len, known.values())) > REMEMBERED_WORDS:
+                known.clear()
+            held = []
+            for lang, listed in rows.items():
+                own = known.setdefault(lang, {})
+                new = list(set().union(*listed).difference(own))
+                own.update(zip(new, numbers.look_up(lang, new).tolist()))
+                own[MARK] = 0
+                held += [packed(np.fromiter(map(own.__getitem__, words), np.int64, len(words))) for words in listed]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["numbers"])
 
     return texts.mapInArrow(run, "numbers binary")
 
 
+def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word numbers of many texts together, about :data:`WORDS_AT_ONCE` at a time."""
+    held, size = [], 0
+    for batch in slices(batches, ROWS_AT_ONCE):
+        held += batch.column(0).to_pylist()
+        size += sum(map(len, held[-batch.num_rows:])) // 4
+        if size > WORDS_AT_ONCE:
+            yield np.frombuffer(b"".join(held), "<u4").astype(np.int64)
+            held, size = [], 0
+    if size:
+        yield np.frombuffer(b"".join(held), "<u4").astype(np.int64)
+
+
 def digits(numbers: np.ndarray) -> np.ndarray:
     """Rows of word numbers as rows of bytes, highest first; FREE for the words that a row lacks (number 0)."""
     found = numbers.astype(">u4").view(np.uint8).reshape(len(numbers), -1).astype(np.int16)
@@ -340,9 +345,8 @@ def longer_candidates(texts: DataFrame, known: Tries | None, length: int, least:
     folder = fresh_dir(texts.sparkSession, "llm-phrase-buckets")
     files = known and Tries(known.files, known.shards)
 
-    def possible(packed: bytes) -> np.ndarray:
+    def possible(numbers: np.ndarray) -> np.ndarray:
         """Rows of word numbers where two shorter candidates overlap."""
-        numbers = from_planes(packed)
         if files is None:
             begins = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
         else:
@@ -357,10 +361,9 @@ def longer_candidates(texts: DataFrame, known: Tries | None, length: int, least:
         return sequence_keys(rows) % np.uint64(buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                found = bucket(possible(packed))
-                yield blocks("buckets", found, np.ones((len(found), 1), np.int64), shards)
+        for numbers in number_blocks(batches):
+            found = bucket(possible(numbers))
+            yield blocks("buckets", found, np.ones((len(found), 1), np.int64), shards)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard, keys, counts in gathered(batches):
@@ -371,15 +374,14 @@ def longer_candidates(texts: DataFrame, known: Tries | None, length: int, least:
     full = shard_files(texts.sparkSession, written, "buckets")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                rows = possible(packed)
-                own, first, back = np.unique(bucket(rows), return_index=True, return_inverse=True)
-                rows = rows[(worker_arrays(full, shards, 1).find(own)[0] >= 0)[back]]
-                rows = rows[np.lexsort(rows.T)]
-                rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
-                ends = pa.array(np.arange(len(rows) + 1) * length, pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["words"])
+        for numbers in number_blocks(batches):
+            rows = possible(numbers)
+            own, back = np.unique(bucket(rows), return_inverse=True)
+            rows = rows[(worker_arrays(full, shards, 1).find(own)[0] >= 0)[back]]
+            rows = rows[np.lexsort(rows.T)]
+            rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
+            ends = pa.array(np.arange(len(rows) + 1) * length, pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["words"])
 
     return staged(texts.mapInArrow(collect, "words array<long>").distinct(), "phrase-candidates")
 
@@ -389,15 +391,14 @@ def count_phrases(texts: DataFrame, tries: Tries, longest: int, shards: int) ->
     files = Tries(tries.files, tries.shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                found: dict[int, list[np.ndarray]] = {}
-                for trie, _, _, rows in files.matches(from_planes(packed), longest):
-                    found.setdefault(trie, []).append(rows)
-                for trie, rows in found.items():
-                    times = np.bincount(np.concatenate(rows))
-                    seen = np.flatnonzero(times)
-                    yield blocks("phrases", (seen + (trie << 32)).astype(np.uint64), times[seen][:, None], shards)
+        for numbers in number_blocks(batches):
+            found: dict[int, list[np.ndarray]] = {}
+            for trie, _, _, rows in files.matches(numbers, longest):
+                found.setdefault(trie, []).append(rows)
+            for trie, rows in found.items():
+                times = np.bincount(np.concatenate(rows))
+                seen = np.flatnonzero(times)
+                yield blocks("phrases", (seen + (trie << 32)).astype(np.uint64), times[seen][:, None], shards)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, keys, counts in gathered(batches):
