@@ -1,10 +1,10 @@
 """An interpolated, modified Kneser-Ney model of word sequences, counted in Spark.
 
-Counts live in sorted hash arrays (:mod:`.hash_arrays`) that the scoring
-workers map: words, and for each length the sequences with their counts and
-how many different words follow each context. Only the longest sequences are
-counted in the texts; the count of a shorter one is the number of different
-words before it. Unseen words share one probability.
+Counts live in sorted hash arrays that the scoring workers map: words
+(:mod:`.hash_arrays`), and for each length the sequences with their counts and
+how many different words follow them (:mod:`.sequence_tables`). Only the
+longest sequences are counted in the texts; the count of a shorter one is the
+number of different words before it. Unseen words share one probability.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from .hash_arrays import ARROW_SCHEMA, SCHEMA, Shard, blocks, gathered, shard_count, shard_files, together, worker_arrays, write_shard
-from .tables import staged
+from .sequence_tables import sequence_blocks, sequence_keys, whole_shards, worker_table, write_table
 
 END = b"\n"  # no word contains white space
 ROWS_AT_ONCE = 256
 TOKENS_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 500_000
+# Sequences whose shorter ones leave a task together.
+SEQUENCES_AT_ONCE = 1 << 18
 # Ids in sequences; training words are numbered from 2 on.
 UNSEEN, START = 0, 1
 
@@ -76,25 +78,9 @@ def sequences(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.stack([np.where(place >= back, ids[np.maximum(at - back, 0)], START) for back in range(length - 1, -1, -1)], axis=1)
 
 
-def sequence_keys(ids: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of ids; that of an empty row is 0."""
-    keys = np.zeros(len(ids), np.uint64)
-    for column in ids.T:
-        keys = (keys ^ (column.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
-        keys ^= keys >> np.uint64(29)
-    return keys
-
-
-def sequence_blocks(ids: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Blocks with the count of each sequence and the sums of its ids, which the count divides back into the ids."""
-    counts = np.concatenate([np.ones((len(ids), 1), np.int64), ids], axis=1)
-    return blocks(f"sequences-{ids.shape[1]}", sequence_keys(ids), counts, shards)
-
-
 @dataclass(frozen=True)
 class Words:
-    """The training tokens: exact counts by hash."""
+    """The training tokens: exact counts and ids by hash. Frequent words have small ids, which take less room."""
 
     files: tuple[Shard, ...]
     shards: int
@@ -104,18 +90,21 @@ class Words:
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the training count of each token."""
         distinct, back = np.unique(hashes, return_inverse=True)
-        rows, counts = worker_arrays(self.files, self.shards, 1).find(distinct)
-        ids = np.where(rows >= 0, rows + 2, UNSEEN)
-        return ids[back], counts[back, 0]
+        counts = worker_arrays(self.files, self.shards, 2).find(distinct)[1]  # UNSEEN is 0, as is what isn't found
+        return counts[back, 1], counts[back, 0]
 
 
 @dataclass(frozen=True)
 class Length:
-    """The sequences of one length by key, and by context all uses and the different followers seen once, twice, more often."""
+    """The sequences of one length: their counts and, but for the longest, how they are continued.
+
+    That is the sum of the counts of all continuations, and how many of them count once, twice and more often.
+    """
 
-    counts: tuple[Shard, ...]
-    contexts: tuple[Shard, ...]
+    files: tuple[Shard, ...]
+    width: int
     discounts: tuple[float, float, float]
+    continued: tuple[int, int, int, int]  # the same four numbers over all sequences of this length
 
 
 def count_words(texts: DataFrame, shards: int) -> Words:
@@ -127,7 +116,9 @@ def count_words(texts: DataFrame, shards: int) -> Words:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard, keys, counts in gathered(batches):
-            yield write_shard(folder, name, shard, keys, counts)
+            rank = np.empty(len(keys), np.int64)
+            rank[np.argsort(-counts[:, 0], kind="stable")] = np.arange(len(keys))
+            yield write_shard(folder, name, shard, keys, np.stack([counts[:, 0], START + 1 + rank * shards + shard], axis=1))
             yield pa.RecordBatch.from_pylist([{"name": "tokens", "rows": int(counts.sum())}], schema=ARROW_SCHEMA)
 
     rows = together(texts.mapInArrow(count, SCHEMA), shards).mapInArrow(write, SCHEMA).collect()  # two short rows a shard
@@ -135,60 +126,66 @@ def count_words(texts: DataFrame, shards: int) -> Words:
     return Words(shard_files(texts.sparkSession, rows, "words"), shards, total["tokens"], total["words"])
 
 
+def shorter(ids: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What counted sequences say about those one word shorter: each continues its beginning, and counts once for its end."""
+    ends = np.zeros((len(ids), 5), np.int64)
+    ends[:, 0] = 1
+    beginnings = np.stack([np.zeros_like(times), times, times == 1, times == 2, times > 2], axis=1)
+    return np.concatenate([ids[:, 1:], ids[:, :-1]]), np.concatenate([ends, beginnings])
+
+
 def count_sequences(texts: DataFrame, words: Words, order: int) -> tuple[Length, ...]:
     """The sequences of 1 to ``order`` words."""
     folder, shards = fresh_dir(texts.sparkSession, "llm-sequences"), words.shards
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return counted((sequences(words.look_up(hashes)[0], starts, order) for _, hashes, starts in hashed(batches)),
-                       lambda ids: sequence_blocks(ids, shards))
+                       lambda ids: sequence_blocks(ids, np.ones((len(ids), 1), np.int64), shards))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard, keys, sums in gathered(batches):
-            if name.startswith("contexts"):
-                yield write_shard(folder, name, shard, keys, sums)
-                continue
-            times, ids = sums[:, 0], sums[:, 1:] // sums[:, :1]
+        told = []
+        for shard, keys, ids, counts in whole_shards(batches, told):
             length = ids.shape[1]
-            yield write_shard(folder, name, shard, keys, times)
-            yield pa.RecordBatch.from_pylist(
-                [{"name": f"seen-{length}-{n}", "rows": int((times == n).sum())} for n in (1, 2, 3, 4)], schema=ARROW_SCHEMA)
-            followers = np.stack([times, times == 1, times == 2, times > 2], axis=1).astype(np.int64)
-            yield blocks(f"contexts-{length}", sequence_keys(ids[:, :-1]), followers, shards)
-            if length > 1:
-                yield sequence_blocks(ids[:, 1:], shards)
-
-    rows, moved = [], texts.mapInArrow(count, SCHEMA)
-    for _ in range(order + 1):  # each step writes one length and the contexts of the length before
-        written = staged(together(moved, shards).mapInArrow(write, SCHEMA), "sequences")
-        rows += written.where("keys IS NULL").drop("keys", "counts").collect()  # a few short rows a shard
-        moved = written.where("keys IS NOT NULL")
-
-    def discounts(length: int) -> tuple[float, ...]:
-        seen = [max(1, sum(row.rows for row in rows if row.name == f"seen-{length}-{n}")) for n in (1, 2, 3, 4)]
+            told.append(write_table(folder, f"sequences-{length}", shard, keys, counts))
+            ids, times = ids[counts[:, 0] > 0], counts[counts[:, 0] > 0, 0]  # the others only begin a text
+            numbers = {"all": times.sum(), "more": (times > 2).sum()} | {n: (times == n).sum() for n in (1, 2, 3, 4)}
+            told += [{"name": f"{name}-{length}", "rows": int(n)} for name, n in numbers.items()]
+            for start in range(0, len(ids) if length > 1 else 0, SEQUENCES_AT_ONCE):
+                some = slice(start, start + SEQUENCES_AT_ONCE)
+                yield sequence_blocks(*shorter(ids[some], times[some]), shards)
+        yield pa.RecordBatch.from_pylist(told, schema=ARROW_SCHEMA)
+
+    moved = texts.mapInArrow(count, SCHEMA)
+    for _ in range(order):  # each step writes one length and passes on what was reported before
+        moved = together(moved, shards).mapInArrow(write, SCHEMA)
+    rows = moved.collect()  # a few short rows a shard
+
+    def total(name: str) -> int:
+        return sum(row.rows for row in rows if row.name == name)
+
+    def known(length: int) -> Length:
+        seen = [max(1, total(f"{n}-{length}")) for n in (1, 2, 3, 4)]
         share = seen[0] / (seen[0] + 2 * seen[1])
-        return tuple(min(n, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
+        discounts = tuple(min(n, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
+        continued = tuple(total(f"{name}-{length}") for name in ("all", "1", "2", "more"))
+        return Length(shard_files(texts.sparkSession, rows, f"sequences-{length}"), 1 if length == order else 5, discounts, continued)
 
-    def files(name: str) -> tuple[Shard, ...]:
-        return shard_files(texts.sparkSession, rows, name)
-
-    return tuple(Length(files(f"sequences-{n}"), files(f"contexts-{n}"), discounts(n)) for n in range(1, order + 1))
+    return tuple(map(known, range(1, order + 1)))
 
 
 def log10_probabilities(words: Words, lengths: tuple[Length, ...], ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The model's log10 probability of every token."""
-    def found(files: tuple[Shard, ...], rows: np.ndarray, width: int) -> np.ndarray:
-        distinct, back = np.unique(sequence_keys(rows), return_inverse=True)
-        return worker_arrays(files, words.shards, width).find(distinct)[1][back]
-
+    # With START before each text, the context of a token is the sequence that ends one place before it.
+    ids, starts = np.insert(ids, starts, START), starts + np.arange(len(starts))
     longest = sequences(ids, starts, len(lengths))
-    p = np.full(len(ids), 1 / (words.types + 1))
+    tokens = np.delete(np.arange(len(ids)), starts)
+    p, after = np.full(len(tokens), 1 / (words.types + 1)), np.array([lengths[0].continued])
     for length, known in enumerate(lengths, 1):
-        rows = longest[:, len(lengths) - length:]
-        seen, after = found(known.counts, rows, 1)[:, 0], found(known.contexts, rows[:, :-1], 4)
-        uses = np.maximum(after[:, 0], 1)
+        found = worker_table(known.files, words.shards, known.width).find(sequence_keys(longest[:, len(lengths) - length:]))
+        seen, uses = found[tokens, 0], np.maximum(after[:, 0], 1)
         left = np.where(after[:, 0] > 0, after[:, 1:] @ np.array(known.discounts) / uses, 1.0)
         p = (seen - np.array([0.0, *known.discounts])[np.minimum(seen, 3)]) / uses + left * p
+        after = found[tokens - 1, 1:]
     return np.log10(p)
 
 
