@@ -31,20 +31,27 @@ SEQUENCES_AT_ONCE = 1 << 18
 UNSEEN, START = 0, 1
 
 
+class Hashes(dict):
+    """The hash of every token that was asked for."""
+
+    def __missing__(self, token: bytes) -> int:
+        import xxhash
+
+        self[token] = known = xxhash.xxh3_64_intdigest(token)
+        return known
+
+
 class Hasher:
     """Hashes of a text's tokens: its words, A-Z lower-cased and split at ASCII white space, and one end."""
 
     def __init__(self):
-        self.known: dict[bytes, int] = {}
+        self.known = Hashes()
 
     def __call__(self, text: str | None) -> np.ndarray:
-        import xxhash
-
         tokens = (text or "").encode().lower().split()
         tokens.append(END)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self.known.update((token, xxhash.xxh3_64_intdigest(token)) for token in set(tokens).difference(self.known))
         return np.fromiter(map(self.known.__getitem__, tokens), np.uint64, len(tokens))
 
 

@@ -148,7 +148,7 @@ class SequenceTable:
             path = SparkFiles.get(os.path.basename(file.path)) if is_remote(file.path) else location(file.path)[1]
             bits, distinct, kind = file.kind.split()
             sizes = [8 * self.width * int(distinct), 4 * ((1 << int(bits)) + 1), 4 * file.rows]
-            counts, starts, rest, codes = np.split(np.memmap(path, np.uint8, "r"), np.cumsum(sizes))
+            counts, starts, rest, codes = np.split(np.asarray(np.memmap(path, np.uint8, "r")), np.cumsum(sizes))
             self.mapped[shard] = int(bits), counts.view("<i8").reshape(-1, self.width), starts.view("<u4"), rest.view("<u4"), codes.view(kind)
         return self.mapped[shard]
 
@@ -161,15 +161,12 @@ class SequenceTable:
             if (number := int(part[asked[0]])) in self.files:
                 bits, counts, starts, rest, codes = self.open(number)
                 bucket, wanted = places(keys[asked], bits)
-                low, high = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
-                last = np.maximum(high - 1, 0)
-                while (low < high).any():  # halves all buckets at once
-                    middle = np.minimum((low + high) >> 1, last)
-                    below = (rest[middle] < wanted) & (low < high)
-                    low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(middle, high))
-                at = np.minimum(low, last)
-                hit = (rest[at] == wanted) & (starts[bucket] < starts[bucket + 1]) & (low <= last)
-                found[asked[hit]] = counts[codes[at[hit]]]
+                at, end = starts.take(bucket).astype(np.int64), starts.take(bucket + 1).astype(np.int64)
+                for power in reversed(range(int((end - at).max()).bit_length())):  # halves all buckets at once
+                    ahead = at + (1 << power)
+                    at = np.where((ahead <= end) & (rest.take(ahead - 1, mode="clip") < wanted), ahead, at)
+                hit = np.flatnonzero((at < end) & (rest.take(at, mode="clip") == wanted))
+                found[asked[hit]] = counts[codes.take(at[hit])]
         return found
 
 
