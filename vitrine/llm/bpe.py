@@ -13,7 +13,9 @@ and each distinct piece is encoded once and remembered by the worker.
 from __future__ import annotations
 
 import base64
+import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -72,6 +74,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        # A task has one core; the library's own threads would only wait for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
         self.characters = 0
@@ -86,7 +90,8 @@ class Encoder:
             self.characters += added
             listed = list(new)
             for piece, encoding in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
-                self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
+                ids = encoding.ids
+                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.known.__getitem__, pieces))
 
 
