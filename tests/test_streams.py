@@ -39,6 +39,23 @@ def test_page_ingest_restart_keeps_each_fetch_once(spark, tmp_path):
     assert day == (T0 - dt.timedelta(days=20)).date().isoformat()
 
 
+def _as_folder(folder, *arrivals):
+    """A page table that is a folder of several files, as Spark writes it."""
+    table = folder / "crawled_pages.parquet"
+    table.mkdir(parents=True)
+    for number, rows in enumerate(arrivals):
+        _drop(table, f"part-{number}", rows)
+    _drop(folder, "other_pages", [(999, *arrivals[0][0][1:])])
+    return str(folder)
+
+
+def test_page_ingest_reads_a_table_of_several_files(spark, tmp_path):
+    src = _as_folder(tmp_path / "in", pages()[:6], pages()[6:])
+    out = str(tmp_path / "out")
+    ingest_pages(page_stream(spark, src, "crawled_pages.parquet"), out, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r.page_id for r in read_ingested(spark, out).collect()) == sorted({r[0] for r in pages()})
+
+
 def test_new_products_stream_matches_batch_join(spark, tmp_path):
     src, out, ck = tmp_path / "in", tmp_path / "out", tmp_path / "ck"
     src.mkdir()

@@ -31,14 +31,17 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 def page_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Fetches arriving as Parquet files in ``folder`` (names matching ``pattern``) as a stream.
+    """Fetches arriving as Parquet files in ``folder`` as a stream.
 
-    A micro-batch takes all files that have arrived, or ``files_per_batch``.
+    ``pattern`` matches names in ``folder``: of files, or of tables that are
+    folders of files. A micro-batch takes all files that have arrived, or
+    ``files_per_batch``.
     """
-    reader = spark.readStream.schema(TABLES["crawled_pages"]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TABLES["crawled_pages"])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # in braces a plain name is a pattern too; Spark would take a path without one for a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def _batch_write(df: DataFrame, path: str, batch_id: int) -> None:
