@@ -72,6 +72,14 @@ def test_new_products_stream_matches_batch_join(spark, tmp_path):
     assert got == want and ("alpha", "https://www.alpha.example/p/1.html", 5) in got
 
 
+def test_new_products_stream_reads_a_table_of_several_files(spark, tmp_path):
+    src, c = _as_folder(tmp_path / "in", pages()[:6], pages()[6:]), crawl(spark)
+    out = str(tmp_path / "out")
+    track_new_products(c, page_stream(spark, src, "crawled_pages.parquet"), out, str(tmp_path / "ck")).awaitTermination()
+    got = {(r.shop, r.url, r.page_id) for r in read_new_products(spark, out).collect()}
+    assert got and got == {(r.shop, r.url, r.page_id) for r in product_page_join(c).where("found").collect()}
+
+
 def test_publish_replayed_batch_adds_nothing(spark, tmp_path):
     src, store, ck = tmp_path / "in", tmp_path / "store", tmp_path / "ck"
     src.mkdir()
