@@ -10,7 +10,7 @@ from shop_pages import A_PRODUCT, T0, crawl, pages
 from vitrine.operators.catalog import product_ids
 from vitrine.operators.links import product_page_join
 from vitrine.streaming.corrections import publish_corrected, published_messages, published_urls
-from vitrine.streaming.pages import ingest_pages, page_stream, read_ingested, read_new_products, track_new_products
+from vitrine.streaming.pages import ingest_pages, page_stream, read_ingested, read_new_products, read_progress, run_progress, track_new_products
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("run_id", pa.int64()), ("url", pa.string()),
                     ("fetched_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int32()),
@@ -80,6 +80,13 @@ def test_new_products_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert got and got == {(r.shop, r.url, r.page_id) for r in product_page_join(c).where("found").collect()}
 
 
+def test_run_progress_reads_a_table_of_several_files(spark, tmp_path):
+    src = _as_folder(tmp_path / "in", pages()[:6], pages()[6:])
+    out = str(tmp_path / "out")
+    run_progress(crawl(spark), page_stream(spark, src, "crawled_pages.parquet"), out, str(tmp_path / "ck")).awaitTermination()
+    assert sum(r.fetches for r in read_progress(spark, out).collect()) == len({r[0] for r in pages() if r[1] is not None})
+
+
 def test_publish_replayed_batch_adds_nothing(spark, tmp_path):
     src, store, ck = tmp_path / "in", tmp_path / "store", tmp_path / "ck"
     src.mkdir()
