@@ -1,6 +1,8 @@
 """Tree building: the HTML5 rules shop pages rely on."""
 
-from vitrine.functions.html import flatten, parse
+import pytest
+
+from vitrine.functions.html import TreeBuilder, flatten, parse
 
 
 def tree(html, keep=None):
@@ -74,3 +76,14 @@ def test_ordinals_ancestors_and_masked_text():
 def test_duplicate_attribute_keeps_first():
     recs = flatten(parse('<a href="x" href="y">t</a>'), keep={"a"})
     assert recs[0]["attrs"] == {"href": "x"}
+
+
+@pytest.mark.parametrize("page", [
+    '<!DOCTYPE html><P Class="a\tb">x &lt; y<BR/><a href="/?a=1&amp;b=2" href="q" title=\'t\'>l</a ></p><!-- c --><i>z',
+    '<script>if (a<b) "</p>"</script ><div a="1"b="2">k</div><script/>v</SCRIPT><title>&amp;</title>w',
+    '<ul><li>one<li class="x">two</ul><a b="1">p<a c="2">q</a><span>r<span></span>s</span>', 'a < b </ p> &am',
+])
+def test_plain_tags_are_read_as_the_tokenizer_reads_them(page, monkeypatch):
+    quick = [flatten(parse(page[:end])) for end in range(len(page) + 1)]
+    monkeypatch.setattr(TreeBuilder, "_plain_tokens", lambda self, text: 0)
+    assert quick == [flatten(parse(page[:end])) for end in range(len(page) + 1)]
