@@ -4,7 +4,10 @@ import pytest
 
 from vitrine import jobs
 from vitrine.operators import catalog, fields, links, snapshots
+from vitrine.operators.elements import page_elements
 from vitrine.operators.links import with_shop
+from vitrine.operators.listings import listed_products
+from vitrine.operators.snapshots import with_bodies
 from vitrine.plans.broadcast import bounded, fits, sifted
 from vitrine.sinks import store as sink
 from vitrine.sources.tables import Crawl
@@ -53,6 +56,16 @@ def test_no_cartesian_or_python_udf(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_pages_are_parsed_by_more_tasks_than_cores(spark, sf0001):
+    # tasks joined by their size would leave about one for each core, and the last of them alone at the end
+    c = Crawl.open(spark, sf0001)
+    cores = spark.sparkContext.defaultParallelism
+    bodies = with_bodies(snapshots.snapshot_keys(c.pages).select("url", "page_id"), c.pages)
+    for pages in (bodies, page_elements(c.pages)):
+        assert pages.rdd.getNumPartitions() >= 4 * cores
+    assert f", {4 * cores})" in _plan(listed_products(c))
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.late_fetches(spark, sf0001))
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]

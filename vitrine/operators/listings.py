@@ -5,10 +5,10 @@ outside the crawl runs, or the same category page in every run - shows
 products arriving and leaving. Any usable fetch of a shop page that carries
 product links of its shop's layout counts as a listing fetch.
 
-Every fetch is parsed where it is read, with no shuffle of bodies, so a
-listing holding a large share of all fetches only adds map tasks; pages that
-cannot hold a product link (most of them: product pages) are passed over by
-a substring test before the parse. The
+Pages that cannot hold a product link (most of them: product pages) are
+passed over by a substring test where they are read. The others are dealt out
+by fetch before the parse, so a listing holding a large share of all fetches
+keeps no task busy for longer than the others. The
 aggregations are keyed by listing and product URL and count fetches with a
 distinct aggregation, which Spark spreads by fetch id before combining;
 exact copies of a fetch count once.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import nodes as N
 from ..functions.urls import on_host, resolve, strip_fragment
+from ..plans.broadcast import spread
 from ..profiles import PROFILE_A, PROFILE_B
 from ..sources.tables import Crawl
 from .elements import with_elements
@@ -41,7 +42,7 @@ def listed_products(c: Crawl) -> DataFrame:
     html = F.col("html")
     may = F.when(is_a, PROFILE_A.product_link.may_match(html)).otherwise(
         PROFILE_B.product_link.may_match(html))
-    parsed = with_elements(with_shop(fetches, c).where(may), keep={"a"})
+    parsed = with_elements(spread(with_shop(fetches, c).where(may), "page_id"), keep={"a"})
     anchors = (F.when(is_a, F.filter("nodes", PROFILE_A.product_link.test))
                .when(F.col("profile") == "B", F.filter("nodes", product_anchor(PROFILE_B.product_link))))
     ex = parsed.select("shop", "domain", "profile", "page_id", "fetched_at",
