@@ -5,9 +5,11 @@ import random
 import re
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from shop_pages import T0, crawl
+from vitrine.operators import matches
 from vitrine.operators.alarms import shop_alarms
 from vitrine.operators.images import cutout_list
 from vitrine.operators.matches import shop_matches
@@ -32,7 +34,10 @@ def test_images_are_listed_once_with_all_their_products(spark):
     assert found == {"https://i.example/1.jpg": ["a", "b"], "https://a.example/p/2.jpg": ["b"], "http://i.example/5.jpg": ["d"]}
 
 
-def test_matches_equal_a_comparison_of_all_products(spark):
+@pytest.mark.parametrize("frequent, pack", [(matches.FREQUENT, matches.PACK), (5, 7)])
+def test_matches_equal_a_comparison_of_all_products(spark, monkeypatch, frequent, pack):
+    monkeypatch.setattr(matches, "FREQUENT", frequent)
+    monkeypatch.setattr(matches, "PACK", pack)
     words = ["Wool", "wool", "Coat", "red", "İnce", "ΣΑΣ", "a,", "a", "lined", "long", "soft", "green"]
 
     def text(most):
@@ -51,9 +56,12 @@ def test_matches_equal_a_comparison_of_all_products(spark):
             if shop != other_shop and one & two and Fraction(len(one & two), len(one | two)) >= Fraction(3, 5):
                 rank = -Fraction(len(one & two), len(one | two)), other
                 best[key, other_shop] = min(best.get((key, other_shop), rank), rank)
-    found = shop_matches(crawl(spark, stored_products=rows)).collect()
+    c = crawl(spark, stored_products=rows)
+    found = shop_matches(c).collect()
     assert len(found) == len(best) > 50
     assert {(r.id, r.match_shop): (r.similarity, r.match_id) for r in found} == {k: (float(-s), i) for k, (s, i) in best.items()}
+    # where every word is frequent, nearly all products share one: no pair is made for it
+    assert (c.stage("rare_words", None).count() == 0) == (frequent > 5)
 
 
 def alarms(fetches, latest, most):
