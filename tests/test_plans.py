@@ -66,6 +66,11 @@ def test_pages_are_parsed_by_more_tasks_than_cores(spark, sf0001):
     assert f", {4 * cores})" in _plan(listed_products(c))
 
 
+def test_product_pages_carry_only_what_product_rules_read(spark, sf0001):
+    element = fields.shop_containers(Crawl.open(spark, sf0001)).schema["nodes"].dataType.elementType
+    assert set(element.names) == {"node_ord", "end_ord", "tag", "classes", "attrs", "text", "bare_text"}
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.late_fetches(spark, sf0001))
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]
