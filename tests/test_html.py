@@ -2,7 +2,7 @@
 
 import pytest
 
-from vitrine.functions.html import TreeBuilder, flatten, parse
+from vitrine.functions.html import TreeBuilder, element_rows, flatten, page_rows, parse, straight_rows
 
 
 def tree(html, keep=None):
@@ -87,3 +87,29 @@ def test_plain_tags_are_read_as_the_tokenizer_reads_them(page, monkeypatch):
     quick = [flatten(parse(page[:end])) for end in range(len(page) + 1)]
     monkeypatch.setattr(TreeBuilder, "_plain_tokens", lambda self, text: 0)
     assert quick == [flatten(parse(page[:end])) for end in range(len(page) + 1)]
+
+
+# Made up for the test, like a product page of a shop.
+PAGE = """<!DOCTYPE html>\r\n<html lang="uk"><head><meta charset="utf-8"><title>A &amp; b</title></head> <body><a href="/">s</a>
+<section class="content-main  x" id="main"><h1 class="name"> Linen <span>new <b>!</b></span> shirt</h1><ul><li>a<li>b</li></ul>
+<span class="price-value">5</span><script type="a">if (a<b) "</p>"</script></section><footer><p>c<br></footer></body></html>
+"""
+
+
+def test_ordinary_pages_need_no_tree():
+    assert straight_rows(PAGE) == element_rows(parse(PAGE))
+    assert straight_rows(PAGE, {"h1", "li"}) == element_rows(parse(PAGE), {"h1", "li"})
+
+
+@pytest.mark.parametrize("piece", ["<p>", "</p>", "<li>", "<a>", "</a>", "<b>", "</div>", "<div>", "<h2>", "</ul>", "<button>", "<td>",
+                                   "<pre>\n", "</body>", "<body class='y'>", "<title>", "</br>", "&amp", "<", "<!-- c -->"])
+def test_pages_with_an_odd_piece_have_the_elements_of_their_tree(piece):
+    for at in [at for at, sign in enumerate(PAGE) if sign == "<"] + [len(PAGE)]:
+        page = PAGE[:at] + piece + PAGE[at:]
+        assert page_rows(page) == element_rows(parse(page))
+
+
+def test_elements_can_be_limited_by_their_classes():
+    marks = {"span": [frozenset(("price-value",))], "section": [frozenset(("x", "content-main"))], "script": [frozenset()]}
+    for page in (PAGE, PAGE + "<table><p>"):  # without and with a tree
+        assert [row[5] for row in page_rows(page, frozenset(marks), marks=marks)] == ["section", "span", "script"]

@@ -3,7 +3,8 @@
 import pytest
 
 from vitrine import jobs
-from vitrine.operators import catalog, fields, links, snapshots
+from vitrine.functions import html
+from vitrine.operators import catalog, fields, history, links, snapshots
 from vitrine.operators.elements import page_elements
 from vitrine.operators.links import with_shop
 from vitrine.operators.listings import listed_products
@@ -71,6 +72,21 @@ def test_product_pages_carry_only_what_product_rules_read(spark, sf0001):
     assert set(element.names) == {"node_ord", "end_ord", "tag", "classes", "attrs", "text", "bare_text"}
 
 
+@pytest.fixture
+def parses(monkeypatch):
+    """For every parse of pages that a plan has: the tags and the fields of the elements that it keeps."""
+    seen, mapper = [], html.arrow_mapper
+    monkeypatch.setattr(html, "arrow_mapper", lambda names, html_col, keep, *rest, **more: (
+        seen.append((keep, more["fields"])), mapper(names, html_col, keep, *rest, **more))[1])
+    return seen
+
+
+def test_prices_are_read_from_the_elements_that_show_them(spark, sf0001, parses):
+    history.fetched_prices(Crawl.open(spark, sf0001))
+    assert [keep for keep, _ in parses] == [{"section", "script", "div", "span"}]
+    assert "b_images" not in fields.shop_containers(Crawl.open(spark, sf0001), rules=fields.PRICE_RULES).columns
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.late_fetches(spark, sf0001))
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]

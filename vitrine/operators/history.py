@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from ..functions.urls import on_host
 from ..plans.broadcast import bounded
 from ..sources.tables import Crawl
-from .fields import currency_tokens, product_fields, shop_containers
+from .fields import PRICE_RULES, currency_tokens, product_prices, shop_containers
 from .links import product_links, shop_domains, snapshots
 
 
 def fetched_prices(c: Crawl) -> DataFrame:
     """``(shop, url, run_id, price, currency)`` of the first product on each page that a run fetched."""
     runs = c.by_run(c.pages.unionByName(c.late_pages))
-    first = shop_containers(runs).where(F.col("root_ord") == 0)
-    prices = product_fields(first, currency_tokens(runs)).select("shop", "url", "page_id", "price", "currency")
+    first = shop_containers(runs, rules=PRICE_RULES).where(F.col("root_ord") == 0)
+    prices = product_prices(first, currency_tokens(runs)).select("shop", "url", "page_id", "price", "currency")
     return prices.join(snapshots(runs).select("page_id", "run_id"), "page_id").drop("page_id")
 
 
