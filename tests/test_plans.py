@@ -4,7 +4,7 @@ import pytest
 
 from vitrine import jobs
 from vitrine.functions import html
-from vitrine.operators import catalog, fields, history, links, snapshots
+from vitrine.operators import catalog, fields, history, learned, links, snapshots
 from vitrine.operators.elements import page_elements
 from vitrine.operators.links import with_shop
 from vitrine.operators.listings import listed_products
@@ -87,6 +87,12 @@ def test_prices_are_read_from_the_elements_that_show_them(spark, sf0001, parses)
     assert "b_images" not in fields.shop_containers(Crawl.open(spark, sf0001), rules=fields.PRICE_RULES).columns
 
 
+def test_pages_are_parsed_once_to_read_learned_fields(spark, sf0001, parses):
+    rules = spark.createDataFrame([("a", "name", "h1", "x", "text", 1.0)], learned.RULES)
+    learned.learned_fields(Crawl.open(spark, sf0001), rules)
+    assert [keep for keep, _ in parses] == [{"h1", "section", "div"}]
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.late_fetches(spark, sf0001))
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]
