@@ -93,6 +93,11 @@ def test_pages_are_parsed_once_to_read_learned_fields(spark, sf0001, parses):
     assert [keep for keep, _ in parses] == [{"h1", "section", "div"}]
 
 
+def test_listing_pages_carry_only_what_link_rules_read(spark, sf0001, parses):
+    listed_products(Crawl.open(spark, sf0001))
+    assert parses == [({"a"}, ["tag", "classes", "attrs"])]
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.late_fetches(spark, sf0001))
     scan = [line for line in plan.splitlines() if "crawled_pages" in line][0]

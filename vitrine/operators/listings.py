@@ -16,7 +16,7 @@ exact copies of a fetch count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import nodes as N
@@ -24,7 +24,7 @@ from ..functions.urls import on_host, resolve, strip_fragment
 from ..plans.broadcast import spread
 from ..profiles import PROFILE_A, PROFILE_B
 from ..sources.tables import Crawl
-from .elements import with_elements
+from .elements import AROUND, with_elements
 from .links import product_anchor, with_shop
 from .snapshots import usable
 
@@ -42,14 +42,18 @@ def listed_products(c: Crawl) -> DataFrame:
     html = F.col("html")
     may = F.when(is_a, PROFILE_A.product_link.may_match(html)).otherwise(
         PROFILE_B.product_link.may_match(html))
-    parsed = with_elements(spread(with_shop(fetches, c).where(may), "page_id"), keep={"a"})
+    parsed = with_elements(spread(with_shop(fetches, c).where(may), "page_id"), without=AROUND,
+                           rules=(PROFILE_A.product_link, PROFILE_B.product_link))
     anchors = (F.when(is_a, F.filter("nodes", PROFILE_A.product_link.test))
                .when(F.col("profile") == "B", F.filter("nodes", product_anchor(PROFILE_B.product_link))))
-    ex = parsed.select("shop", "domain", "profile", "page_id", "fetched_at",
-                       F.col("url").alias("listing_url"), F.explode(anchors).alias("n"))
-    href = N.attr(F.col("n"), "href")
-    url = F.when(is_a, href).otherwise(strip_fragment(resolve(F.col("listing_url"), href)))
-    rows = ex.select("shop", "listing_url", "page_id", "fetched_at", "domain", url.alias("url"))
+
+    def url(anchor: Column) -> Column:
+        href = N.attr(anchor, "href")
+        return F.when(is_a, href).otherwise(strip_fragment(resolve(F.col("url"), href)))
+
+    # Made absolute before they become rows: a filter on the rows' host would have it done twice.
+    rows = parsed.select("shop", F.col("url").alias("listing_url"), "page_id", "fetched_at", "domain",
+                         F.explode(F.transform(anchors, url)).alias("url"))
     return rows.where(on_host(F.col("url"), F.col("domain"))).drop("domain")
 
 
